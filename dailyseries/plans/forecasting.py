@@ -107,3 +107,53 @@ FORECAST_CHOSEN_METRIC_SQL = sqltext.forecast(metric="temp_mean")
 SERIES_POSITIONS_SQL = "WITH " + sqltext.CURRENT_RAW + """
 SELECT location_name, CAST(row_number() OVER (PARTITION BY location_name ORDER BY date) AS INTEGER) AS pos,
        date, temp_max FROM cur"""
+
+
+def backtest_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: error of stored forecasts against same-day actual ``temp_max``."""
+    from .inputs import table
+    act = current_raw(spark, tables_dir).where(F.col("temp_max").isNotNull()).select(
+        "location_name", F.col("date").alias("forecast_date"), "temp_max")
+    err = F.col("predicted_temp_max") - F.col("temp_max")
+    return table(spark, tables_dir, "forecast_daily").join(act, ["location_name", "forecast_date"]).groupBy(
+        "location_name").agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs(err)).alias("mae"),
+                             F.avg(err).alias("bias"), F.max(F.abs(err)).alias("max_abs_error"))
+
+
+def coverage(spark: SparkSession, tables_dir: str, *, as_of: dt.date = S.FORECAST_DAY,
+             horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
+    """Per listed location: stored forecast rows and whether they form a complete run.
+
+    Complete means exactly ``horizon_days`` rows on consecutive dates, at least
+    one on or after ``as_of``.
+    """
+    from .inputs import table
+    fc = table(spark, tables_dir, "forecast_daily").groupBy("location_name").agg(
+        F.count(F.lit(1)).alias("n_forecast_rows"),
+        F.min("forecast_date").alias("first_forecast_date"),
+        F.max("forecast_date").alias("last_forecast_date"),
+        F.count_distinct("forecast_date").alias("_days"),
+    )
+    out = listed_locations(spark, tables_dir).join(fc, "location_name", "left")
+    complete = ((F.col("n_forecast_rows") == horizon_days) & (F.col("_days") == horizon_days)
+                & (F.datediff("last_forecast_date", "first_forecast_date") == horizon_days - 1)
+                & (F.col("last_forecast_date") >= F.lit(as_of)))
+    return out.select(
+        "location_name", F.coalesce("n_forecast_rows", F.lit(0)).alias("n_forecast_rows"),
+        "first_forecast_date", "last_forecast_date",
+        F.coalesce(complete, F.lit(False)).alias("complete"))
+
+
+BACKTEST_ERROR_SQL = "WITH " + sqltext.CURRENT_RAW + """
+SELECT f.location_name, count(*) AS n_pairs, avg(abs(f.predicted_temp_max - c.temp_max)) AS mae,
+       avg(f.predicted_temp_max - c.temp_max) AS bias, max(abs(f.predicted_temp_max - c.temp_max)) AS max_abs_error
+FROM forecast_daily f JOIN cur c ON c.location_name = f.location_name AND c.date = f.forecast_date
+WHERE c.temp_max IS NOT NULL GROUP BY f.location_name"""
+
+COVERAGE_SQL = """
+WITH reg AS (SELECT DISTINCT location_name FROM site_registry WHERE location_name IS NOT NULL),
+f AS (SELECT location_name, count(*) AS n, min(forecast_date) AS lo, max(forecast_date) AS hi,
+             count(DISTINCT forecast_date) AS d FROM forecast_daily GROUP BY location_name)
+SELECT reg.location_name, coalesce(n, 0) AS n_forecast_rows, lo AS first_forecast_date, hi AS last_forecast_date,
+       coalesce(n = 7 AND d = 7 AND hi - lo = 6 AND hi >= DATE '2025-04-01', false) AS complete
+FROM reg LEFT JOIN f USING (location_name)"""

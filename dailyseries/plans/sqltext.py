@@ -79,3 +79,61 @@ def forecast(as_of: str = "2025-04-01", days: int = 60, horizon: int = 7, metric
 SELECT location_name, CAST(first_date + to_days(CAST(k AS INTEGER)) AS DATE) AS forecast_date,
        prediction AS predicted_temp_max, 'rolling_mean_7' AS model_name, train_start_date, train_end_date
 FROM starts, range({horizon}) t(k)"""
+
+
+# Every distinct response with its parsed arrays, first failing reason and date count.
+CLASSIFIED = """
+dp AS (SELECT DISTINCT * FROM fetch_log),
+j AS (
+  SELECT *, coalesce(json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) = 'OBJECT', false) AS is_obj FROM dp
+),
+arr AS (
+  SELECT *,
+    CAST(json_extract(CASE WHEN is_obj THEN body ELSE '{}' END, '$.daily.time') AS VARCHAR[]) AS t,
+    CAST(json_extract(CASE WHEN is_obj THEN body ELSE '{}' END, '$.daily.temperature_2m_max') AS DOUBLE[]) AS a_max,
+    CAST(json_extract(CASE WHEN is_obj THEN body ELSE '{}' END, '$.daily.temperature_2m_min') AS DOUBLE[]) AS a_min,
+    CAST(json_extract(CASE WHEN is_obj THEN body ELSE '{}' END, '$.daily.temperature_2m_mean') AS DOUBLE[]) AS a_mean,
+    CAST(json_extract(CASE WHEN is_obj THEN body ELSE '{}' END, '$.daily.precipitation_sum') AS DOUBLE[]) AS a_prc
+  FROM j
+),
+cls AS (
+  SELECT *,
+    CASE
+      WHEN http_status <> 200 THEN 'http_error'
+      WHEN NOT is_obj THEN 'bad_json'
+      WHEN coalesce(list_bool_or(list_transform(t, lambda x: x IS NULL
+             OR NOT regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             OR try_strptime(x, '%Y-%m-%d') IS NULL)), false) THEN 'bad_date'
+      WHEN (a_max IS NOT NULL AND len(a_max) < coalesce(len(t), 0))
+        OR (a_min IS NOT NULL AND len(a_min) < coalesce(len(t), 0))
+        OR (a_mean IS NOT NULL AND len(a_mean) < coalesce(len(t), 0))
+        OR (a_prc IS NOT NULL AND len(a_prc) < coalesce(len(t), 0)) THEN 'short_array'
+      WHEN coalesce(len(t), 0) >= 2
+        AND (a_max IS NULL OR a_min IS NULL OR a_mean IS NULL OR a_prc IS NULL) THEN 'missing_metric'
+    END AS reason
+  FROM arr
+),
+flat AS (
+  SELECT payload_id, CAST(k - 1 AS INTEGER) AS pos, location_name, fetched_at,
+         CAST(regexp_extract(request_url, '[?&]latitude=([^&#]*)', 1) AS DOUBLE) AS latitude,
+         CAST(regexp_extract(request_url, '[?&]longitude=([^&#]*)', 1) AS DOUBLE) AS longitude,
+         CAST(t[k] AS DATE) AS date, a_max[k] AS temp_max, a_min[k] AS temp_min,
+         a_mean[k] AS temp_mean, a_prc[k] AS precip_mm
+  FROM cls, LATERAL (SELECT unnest(range(1, coalesce(len(t), 0) + 1)) AS k)
+  WHERE reason IS NULL
+)"""
+
+# The raw table after applying the latest valid report of every key.
+REPLAYED = CURRENT_RAW + "," + CLASSIFIED + """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_name, date ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM flat) WHERE rn = 1
+),
+replayed AS (
+  SELECT location_name, latitude, longitude, date, temp_max, temp_min, temp_mean, precip_mm,
+         fetched_at AS ingested_at FROM latest
+  UNION ALL
+  SELECT c.* FROM cur c WHERE NOT EXISTS (
+    SELECT 1 FROM latest l WHERE l.location_name = c.location_name AND l.date = c.date)
+)"""

@@ -22,7 +22,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def _iso_date(x: Column) -> Column:
     """A ``yyyy-MM-dd`` calendar date, or NULL when the text is not one."""
-    return F.when(x.rlike(_ISO_DATE), F.try_to_date(x, F.lit("yyyy-MM-dd")))
+    return F.when(x.rlike(_ISO_DATE), F.try_to_date(x, "yyyy-MM-dd"))
 
 
 def classify(log: DataFrame) -> DataFrame:
