@@ -157,3 +157,23 @@ f AS (SELECT location_name, count(*) AS n, min(forecast_date) AS lo, max(forecas
 SELECT reg.location_name, coalesce(n, 0) AS n_forecast_rows, lo AS first_forecast_date, hi AS last_forecast_date,
        coalesce(n = 7 AND d = 7 AND hi - lo = 6 AND hi >= DATE '2025-04-01', false) AS complete
 FROM reg LEFT JOIN f USING (location_name)"""
+
+
+def per_run_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast batches for every scheduled run with usable settings, tagged with the run id."""
+    from ..operators import runs as R
+    from .inputs import table
+    current = current_raw(spark, tables_dir)
+    runs = R.valid_runs(table(spark, tables_dir, "run_settings"), R.raw_metrics(current))
+    return R.forecasts_for_runs(current, listed_locations(spark, tables_dir), runs)
+
+
+def history_over_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast version history after every scheduled run forecasts, merges and snapshots."""
+    from ..operators import runs as R
+    from .inputs import table
+    current = current_raw(spark, tables_dir)
+    runs = R.valid_runs(table(spark, tables_dir, "run_settings"), R.raw_metrics(current))
+    batches = R.forecasts_for_runs(current, listed_locations(spark, tables_dir), runs)
+    return R.history_over_runs(table(spark, tables_dir, "forecast_history"),
+                               table(spark, tables_dir, "forecast_daily"), batches, runs)
