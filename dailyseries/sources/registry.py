@@ -38,21 +38,14 @@ def parse_registry(registry: DataFrame, *, fail_on_conflict: bool = True) -> Dat
         F.min("_entry").alias("_lo"),
         F.max("_entry").alias("_hi"),
     )
-    out = grouped.select(
-        "location_name",
-        "latitude",
-        "longitude",
-        (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("valid"),
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
-    )
+    valid = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
     if fail_on_conflict:
-        out = out.withColumn(
-            "_conflict",
-            F.when(F.col("_conflict"), F.raise_error(F.concat(
-                F.lit("registry lists location with different coordinates: "),
-                F.col("location_name")))).otherwise(F.lit(False)),
-        )
-    return out.drop("_conflict")
+        # Folded into an output column so the check cannot be pruned away.
+        valid = F.when(conflict, F.raise_error(F.concat(
+            F.lit("registry lists location with different coordinates: "),
+            F.col("location_name")))).otherwise(valid)
+    return grouped.select("location_name", "latitude", "longitude", valid.alias("valid"))
 
 
 def registry_names(registry: DataFrame) -> DataFrame:
