@@ -38,30 +38,39 @@ def classify(log: DataFrame) -> DataFrame:
     Works on each row alone, so it adds no shuffle.
     """
     parsed = F.from_json(F.col("body"), schemas.PAYLOAD, {"mode": "PERMISSIVE"})
-    out = log.withColumn("daily", parsed.getField("daily"))
-    time = F.col("daily.time")
-    n = F.when(time.isNull(), F.lit(0)).otherwise(F.size(time))
-    arrays = [F.col(f"daily.{m}") for m in schemas.API_METRICS]
     is_object = F.json_object_keys(F.col("body")).isNotNull() & F.rtrim(F.col("body")).endswith("}")
-    bad_date = F.coalesce(F.exists(time, lambda x: _iso_date(x).isNull()), F.lit(False))
-    short = F.lit(False)
-    missing = F.lit(False)
-    for a in arrays:
-        short = short | (a.isNotNull() & (F.size(a) < n))
-        missing = missing | a.isNull()
-    missing = missing & (n >= 2)
-    reason = (
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(~is_object, F.lit("bad_json"))
-        .when(bad_date, F.lit("bad_date"))
-        .when(short, F.lit("short_array"))
-        .when(missing, F.lit("missing_metric"))
-    )
-    return (
-        out.withColumn("reason", reason)
-        .withColumn("valid", F.col("reason").isNull())
-        .withColumn("n_dates", F.when(~F.col("reason").isin("http_error", "bad_json")
-                                      | F.col("reason").isNull(), n))
+
+    def verdict(p):
+        daily = p.getField("daily")
+        time = daily.getField("time")
+        n = F.when(time.isNull(), F.lit(0)).otherwise(F.size(time))
+        bad_date = F.coalesce(F.exists(time, lambda x: _iso_date(x).isNull()), F.lit(False))
+        short, missing = F.lit(False), F.lit(False)
+        for m in schemas.API_METRICS:
+            a = daily.getField(m)
+            short = short | (a.isNotNull() & (F.size(a) < n))
+            missing = missing | a.isNull()
+        reason = (
+            F.when(F.col("http_status") != 200, F.lit("http_error"))
+            .when(~is_object, F.lit("bad_json"))
+            .when(bad_date, F.lit("bad_date"))
+            .when(short, F.lit("short_array"))
+            .when(missing & (n >= 2), F.lit("missing_metric"))
+        )
+        return F.struct(daily.alias("daily"), reason.alias("reason"), n.alias("n"))
+
+    # The body is parsed once: the verdict struct is produced by a generator
+    # (``inline`` of a one-element array), which Catalyst neither inlines into
+    # later expressions nor lets a filter on the verdict move below.
+    v = F.transform(F.array(parsed), verdict)
+    out = log.select(*log.columns, F.inline(v))
+    return out.select(
+        *log.columns,
+        "daily",
+        "reason",
+        F.col("reason").isNull().alias("valid"),
+        F.when(~F.col("reason").isin("http_error", "bad_json") | F.col("reason").isNull(),
+               F.col("n")).alias("n_dates"),
     )
 
 
