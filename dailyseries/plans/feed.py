@@ -96,7 +96,7 @@ def coordinate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How reported daily values change over successive fetches."""
-    return FD.value_revisions(PL.flatten(table(spark, tables_dir, "fetch_log"), dedupe=False))
+    return FD.value_revisions(PL.flatten(table(spark, tables_dir, "fetch_log")))
 
 
 def same_day_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
