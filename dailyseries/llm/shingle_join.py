@@ -7,7 +7,7 @@ these lists are merged and counted.  Sets that occur often enough to reach T are
 the rest of their shingles, whose lists are long, are probed by binary search.
 
 Large groups never meet as pairs: equal sets form one class before the search, and
-sets that a first round links to the leader of their lists are not compared with each other again.
+sets that the first rounds link to leaders of their lists are not compared with each other again.
 All links between sets of different groups are searched for, so components are exact.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import list_array, map_batches, portions, scratch_folder
@@ -29,6 +29,9 @@ from .word_hashes import mix, word_hashes
 FREQUENT_SHINGLES = 500_000
 GATHERED_SHINGLES = 2_000_000
 PORTION = 1 << 22
+#: Rounds that compare classes with leaders before the rest is compared with each other.
+LEADER_ROUNDS = 2
+FILTER_BITS = 1 << 26
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -101,10 +104,17 @@ def _rarest(batches: Iterable[pa.RecordBatch], width: int, percent: int, frequen
             ["doc_id", "key", "n", "rarest"])
 
 
-def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterable[pa.RecordBatch], width: int, chosen: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Class and whole set of the texts whose bit is set; a task passes each class on once."""
+    passed: set[int] = set()
     for batch in portions(batches, "text", PORTION):
+        bits = batch["bit"].to_numpy()
+        batch = batch.filter(pa.array((chosen.value[bits // 64] >> (bits % 64)) & 1 == 1))
+        sets = {class_key(s): s.tobytes() for s in shingle_sets(batch["text"], width)}
+        new = sets.keys() - passed
+        passed |= new
         yield pa.RecordBatch.from_arrays(
-            [batch["key"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())], ["key", "shingles"])
+            [pa.array(list(new), pa.int64()), pa.array([sets[k] for k in new], pa.binary())], ["key", "shingles"])
 
 
 def _probe(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -159,30 +169,38 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
     occurrences.join(leaders, "shingle").distinct().write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
-    # First round: every class against the leader that it meets most often.
-    first = (lists.where("key <> leader").groupBy("key", "leader").count()
-             .groupBy("key").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-             .select(F.col("key").alias("a"), F.col("leader").alias("b")))
-    links = _linked(documents, classes, first, width, percent, f"{folder}/first")
-
-    # Second round: what is left to compare are classes of different groups.
-    grouped = lists.select("shingle", "key").join(classes.select("key", "n"), "key").join(
-        components(links).withColumnRenamed("node", "key"), "key", "left").select(
-        "shingle", "key", "n", F.coalesce("component", "key").alias("component"))
-    sizes = grouped.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+    labels = classes.select("key", "n", F.col("key").alias("label"))
+    links = spark.createDataFrame([], "a long, b long")
+    for number in range(LEADER_ROUNDS):
+        # Every class against the leader that it meets most often, another one each round.
+        own = lists.select("shingle", "key").join(labels, "key")
+        leading = own.groupBy("shingle").agg(
+            F.min_by(F.struct("key", "n", "label"), F.xxhash64("key", F.lit(number))).alias("leader"))
+        met = (own.join(leading, "shingle").where("label <> leader.label")
+               .groupBy("key", "n", "leader").agg(F.count("*").alias("met"))
+               .where(F.col("met") >= _needed(F.col("n"), F.col("leader.n"), percent))
+               .groupBy("key").agg(F.max_by("leader.key", F.struct("met", "leader.key")).alias("leader")))
+        found = _linked(documents, classes, met.toDF("a", "b"), width, percent, f"{folder}/leaders-{number}")
+        links = links.unionByName(found)
+        labels = classes.select("key", "n").join(
+            components(links).toDF("key", "component"), "key", "left").select(
+            "key", "n", F.coalesce("component", "key").alias("label")).checkpoint()
+
+    # What is left to compare are classes with different labels: per list those outside its largest group with all.
+    grouped = lists.select("shingle", "key").join(labels, "key")
+    sizes = grouped.groupBy("shingle", "label").count()
+    largest = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("largest"),
                                            F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    mixed = grouped.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest"))
-    side = lambda name: mixed.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "n", "component", "outside")))
-    looked_up = lambda n: n - F.ceil(percent * n / 100) + 1
+    mixed = grouped.join(largest, "shingle").withColumn("outside", F.col("label") != F.col("largest"))
+    side = lambda name: mixed.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "n", "label", "outside")))
     n_a, n_b = F.col("n_a"), F.col("n_b")
-    needed = F.ceil(percent * (n_a + n_b) / (100 + percent)) - F.greatest(n_a - looked_up(n_a), n_b - looked_up(n_b))
-    second = (side("a").where("outside_a").join(side("b"), "shingle")
-              .where((F.col("component_a") != F.col("component_b")) & (~F.col("outside_b") | (F.col("key_a") < F.col("key_b")))
-                     & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)))
-              .groupBy(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
-              .agg(F.count("*").alias("met"), F.max(needed).alias("needed")).where("met >= needed").select("a", "b"))
-    links = links.unionByName(_linked(documents, classes, second, width, percent, f"{folder}/second"))
+    rest = (side("a").where("outside_a").join(side("b"), "shingle")
+            .where((F.col("label_a") != F.col("label_b")) & (~F.col("outside_b") | (F.col("key_a") < F.col("key_b")))
+                   & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)))
+            .groupBy(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
+            .agg(F.count("*").alias("met"), F.max(_needed(n_a, n_b, percent)).alias("needed"))
+            .where("met >= needed").select("a", "b"))
+    links = links.unionByName(_linked(documents, classes, rest, width, percent, f"{folder}/rest"))
 
     names = classes.select("key", F.col("doc_id").alias("least"))
     ends = links.join(names.toDF("a", "doc_a"), "a").join(names.toDF("b", "doc_b"), "b")
@@ -194,18 +212,31 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _needed(n_a: Column, n_b: Column, percent: int) -> Column:
+    """How many looked-up shingles two similar sets of these sizes share at least."""
+    not_looked_up = lambda n: F.ceil(percent * n / 100) - 1
+    return F.ceil(percent * (n_a + n_b) / (100 + percent)) - F.greatest(not_looked_up(n_a), not_looked_up(n_b))
+
+
 def _linked(documents: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The pairs of classes (``a, b``) that are similar, by their whole sets."""
     spark = documents.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
     wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    chosen = classes.join(wanted, "key").select("doc_id", "key")
-    map_batches(documents.join(chosen.hint("shuffle_hash"), "doc_id").select("key", "text"),
-                lambda batches: _sets(batches, width), "key long, shingles binary").write.parquet(f"{folder}/sets")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    # A filter of fixed size tells tasks which texts to read, so texts are not shuffled. Others that it lets pass do no harm.
+    filled = (classes.join(wanted, "key").select(bit.alias("bit"))
+              .groupBy((F.col("bit") / 64).cast("int").alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    chosen = spark.sparkContext.broadcast(words)
+    map_batches(documents.select("text", bit.alias("bit")), lambda batches: _sets(batches, width, chosen),
+                "key long, shingles binary").write.parquet(f"{folder}/sets")
     sets = spark.read.schema("key long, shingles binary").parquet(f"{folder}/sets")
     joined = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-    map_batches(joined, lambda batches: _probe(batches, percent), "a long, b long").write.parquet(f"{folder}/links")
+    map_batches(joined, lambda batches: _probe(batches, percent), "a long, b long").distinct().write.parquet(f"{folder}/links")
     return spark.read.schema("a long, b long").parquet(f"{folder}/links")
 
 
