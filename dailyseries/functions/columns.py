@@ -61,7 +61,7 @@ def endpoint_url(host: Column | str, scheme: str = "https", path: str = "/v1/for
     ``https://`` prefix in any letter case, else adds ``scheme://``; then
     appends ``path``.  The host keeps its case.
     """
-    h = F.regexp_replace(F.trim(_col(host)), "/+$", "")
+    h = F.regexp_replace(F.regexp_replace(_col(host), r"^\s+|\s+$", ""), "/+$", "")
     has_scheme = F.lower(h).startswith("http://") | F.lower(h).startswith("https://")
     base = F.when(has_scheme, h).otherwise(F.concat(F.lit(f"{scheme}://"), h))
     return F.concat(base, F.lit(path))

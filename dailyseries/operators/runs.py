@@ -31,7 +31,7 @@ def valid_runs(runs: DataFrame, raw_columns: list[str]) -> DataFrame:
 
     Adds ``metric`` (the matched column name) and ``lookback_start``.
     """
-    name = F.lower(F.trim(F.col("target_metric")))
+    name = F.lower(F.regexp_replace("target_metric", r"^\s+|\s+$", ""))
     metric = F.lit(None).cast("string")
     for c in raw_columns:
         metric = F.when(name == F.lit(c.lower()), F.lit(c)).otherwise(metric)

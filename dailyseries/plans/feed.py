@@ -76,7 +76,8 @@ def run_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that reached the log after a newer one of the same location."""
-    return FD.late_payloads(PL.payload_status(table(spark, tables_dir, "fetch_log")))
+    arrivals = table(spark, tables_dir, "fetch_log").select("payload_id", "location_name", "fetched_at", "received_at")
+    return FD.late_payloads(arrivals.dropDuplicates(["payload_id"]))
 
 
 def status_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

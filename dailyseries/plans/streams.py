@@ -33,7 +33,7 @@ def stream_health(spark: SparkSession, tables_dir: str, *, warehouse: Warehouse
 
 
 def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | None = None) -> DataFrame:
-    """Replay the log in fetch-time chunks, saving progress after each; a later call resumes.
+    """Replay the log in chunks by time of arrival, saving progress after each; a later call resumes.
 
     Each chunk applies its payloads to the versioned raw table and then
     records the chunk's end in a progress table.  A stop between the two
@@ -54,18 +54,19 @@ def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | N
     wh.schemas["payload_quarantine"] = SF.QUARANTINE
     wh.schemas["replay_progress"] = PROGRESS
     log = wh.read("fetch_log")
-    bounds = log.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
-    if bounds["lo"] is None:
-        return wh.read("raw_daily").limit(0)
+    bounds = log.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     if wh.version("raw_daily_applied") == 0:
         wh.replace("raw_daily_applied", SF.initial_state(wh.read("raw_daily")))
+    if bounds["lo"] is None:
+        return wh.read("raw_daily_applied").select(*SF.RAW_COLS)
     done = wh.read("replay_progress").agg(F.max("chunk_end").alias("e")).first()["e"]
-    start = done or dt.datetime.combine(bounds["lo"].date(), dt.time())
+    start = done or bounds["lo"] - dt.timedelta(microseconds=1)
     n = 0
-    while start <= bounds["hi"] and (max_chunks is None or n < max_chunks):
-        end = start + dt.timedelta(days=chunk_days)
-        chunk = log.where((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz")))
+    while start < bounds["hi"] and (max_chunks is None or n < max_chunks):
+        # Progress never passes the newest arrival, so what arrives after a stop is still ahead of it.
+        end = min(start + dt.timedelta(days=chunk_days), bounds["hi"])
+        chunk = log.where((F.col("received_at") > F.lit(start).cast("timestamp_ntz"))
+                          & (F.col("received_at") <= F.lit(end).cast("timestamp_ntz")))
         wh.append("payload_quarantine", SF._new_quarantine(wh, chunk))
         wh.replace("raw_daily_applied",
                    SF.apply_versioned(wh.read("raw_daily_applied"), PL.flatten(chunk, dedupe=False)))

@@ -38,7 +38,10 @@ def classify(log: DataFrame) -> DataFrame:
     Works on each row alone, so it adds no shuffle.
     """
     parsed = F.from_json(F.col("body"), schemas.PAYLOAD, {"mode": "PERMISSIVE"})
-    is_object = F.json_object_keys(F.col("body")).isNotNull() & F.rtrim(F.col("body")).endswith("}")
+    # As the only element of an array, a body with anything after its object is no valid JSON or not alone.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = (F.json_object_keys(F.col("body")).isNotNull() & F.coalesce(alone, F.lit(False))
+                 & F.rtrim(F.col("body"), F.lit(" \t\r\n")).endswith("}"))
 
     def verdict(p):
         daily = p.getField("daily")

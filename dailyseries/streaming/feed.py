@@ -53,11 +53,13 @@ HEALTH = T.StructType([
 
 def log_stream(spark: SparkSession, log_dir: str, pattern: str = "fetch_log*.parquet",
                files_per_batch: int = 1) -> DataFrame:
-    """The response log folder as a stream with the log's fixed schema."""
+    """The response log as a stream with the log's fixed schema.
+
+    ``pattern`` names the log inside ``log_dir``: single files, or folders of part files.
+    """
     return (spark.readStream.schema(schemas.FETCH_LOG)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(log_dir))
+            .parquet(f"{log_dir.rstrip('/')}/{pattern}"))
 
 
 def _run(query_builder, checkpoint: str) -> None:
