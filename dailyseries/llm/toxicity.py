@@ -34,7 +34,8 @@ AT_THRESHOLD = 0.7
 
 
 def normal(text: str) -> bytes:
-    return " ".join(["", *text.lower().split(), ""]).encode()
+    """Lower case with single spaces; the compressor finds no match in the last bytes, so spaces follow the text."""
+    return " ".join(["", *text.lower().split(), " " * 8]).encode()
 
 
 def _parts(text: bytes) -> np.ndarray:
