@@ -9,6 +9,10 @@ the rest of their shingles, whose lists are long, are probed by binary search.
 Large groups never meet as pairs: equal sets form one class before the search, and
 sets that the first rounds link to leaders of their lists are not compared with each other again.
 All links between sets of different groups are searched for, so components are exact.
+
+A sketch of every set holds, for each part of the hash space, whether an odd number of shingles falls into it.  Two
+sets differ in at least as many shingles as their sketches differ in bits, so the search drops pairs that
+differ in too many, before they become rows.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ PORTION = 1 << 22
 #: Rounds that compare classes with leaders before the rest is compared with each other.
 LEADER_ROUNDS = 2
 FILTER_BITS = 1 << 26
+#: Numbers of 64 bits in the sketch of a set.
+SKETCH_LENGTH = 8
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -57,6 +63,12 @@ def class_key(shingles: np.ndarray) -> int:
     return int((mix(shingles + np.uint64(len(shingles)))).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash space one bit: whether an odd number of the shingles falls into it."""
+    parts = (shingles % np.uint64(64 * SKETCH_LENGTH)).astype(np.int64)
+    return np.packbits((np.bincount(parts, minlength=64 * SKETCH_LENGTH) & 1).astype(bool)).view(np.int64)
+
+
 def _repeated(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Shingles that several sets of a task hold, with how many do."""
     def counted(held: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -81,11 +93,12 @@ def _rarest(batches: Iterable[pa.RecordBatch], width: int, percent: int, frequen
     known, ranks = frequent.value
     listed: set[int] = set()
     for batch in portions(batches, "text", PORTION):
-        keys, sizes, chosen = [], [], []
+        keys, sizes, chosen, sketches = [], [], [], []
         for shingles in shingle_sets(batch["text"], width):
             n, key = len(shingles), class_key(shingles)
             keys.append(key)
             sizes.append(n)
+            sketches.append(sketch(shingles))
             if n == 0 or key in listed:  # an equal set of this task looks them up already
                 chosen.append(shingles[:0])
                 continue
@@ -100,8 +113,9 @@ def _rarest(batches: Iterable[pa.RecordBatch], width: int, percent: int, frequen
             listed.clear()
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+             list_array(np.concatenate(sketches), np.full(len(keys), SKETCH_LENGTH)),
              list_array(np.concatenate(chosen).view(np.int64), np.array([len(x) for x in chosen]))],
-            ["doc_id", "key", "n", "rarest"])
+            ["doc_id", "key", "n", "sketch", "rarest"])
 
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int, chosen: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -158,9 +172,10 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     frequent = _frequent(documents, width)
     map_batches(documents, lambda batches: _rarest(batches, width, percent, frequent),
-                "doc_id long, key long, n long, rarest array<long>").write.parquet(f"{folder}/rarest")
+                "doc_id long, key long, n long, sketch array<long>, rarest array<long>").write.parquet(f"{folder}/rarest")
     rarest = spark.read.parquet(f"{folder}/rarest")
-    classes = rarest.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    classes = rarest.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
+                                                         F.first("sketch").alias("sketch"))
 
     # Short lists that hold several classes, each with its leader.
     occurrences = rarest.select("key", F.explode("rarest").alias("shingle"))
@@ -169,34 +184,44 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
     occurrences.join(leaders, "shingle").distinct().write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
-    labels = classes.select("key", "n", F.col("key").alias("label"))
+    # The larger the share of a set that lies in such lists, the more sets are like it.
+    central = lists.groupBy("key").agg(F.count("*").alias("listed"))
+    members = classes.join(central, "key").select("key", "n", "sketch", F.floor(100 * F.col("listed") / F.col("n")).alias("central"))
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    labelled = members.withColumn("label", F.col("key"))
     links = spark.createDataFrame([], "a long, b long")
     for number in range(LEADER_ROUNDS):
-        # Every class against the leader that it meets most often, another one each round.
-        own = lists.select("shingle", "key").join(labels, "key")
-        leading = own.groupBy("shingle").agg(
-            F.min_by(F.struct("key", "n", "label"), F.xxhash64("key", F.lit(number))).alias("leader"))
+        # Every class against the likest of the leaders that it meets, other ones each round.
+        own = lists.select("shingle", "key").join(labelled.drop("sketch"), "key")
+        leading = own.groupBy("shingle").agg(F.max_by(
+            F.struct("key", "n", "label"), F.struct("central", F.xxhash64("key", F.lit(number)))).alias("leader"))
+        sketches = members.select("key", "sketch")
         met = (own.join(leading, "shingle").where("label <> leader.label")
                .groupBy("key", "n", "leader").agg(F.count("*").alias("met"))
                .where(F.col("met") >= _needed(F.col("n"), F.col("leader.n"), percent))
-               .groupBy("key").agg(F.max_by("leader.key", F.struct("met", "leader.key")).alias("leader")))
-        found = _linked(documents, classes, met.toDF("a", "b"), width, percent, f"{folder}/leaders-{number}")
-        links = links.unionByName(found)
-        labels = classes.select("key", "n").join(
-            components(links).toDF("key", "component"), "key", "left").select(
-            "key", "n", F.coalesce("component", "key").alias("label")).checkpoint()
+               .select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader.key").alias("b"), F.col("leader.n").alias("n_b"))
+               .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+               .where(_differing() <= _may_differ(F.col("n_a"), F.col("n_b"), percent))
+               .groupBy("a").agg(F.min_by("b", F.struct(_differing(), "b")).alias("b")))
+        links = links.unionByName(_linked(documents, classes, met, width, percent, f"{folder}/leaders-{number}"))
+        labelled = members.join(components(links).toDF("key", "component"), "key", "left").select(
+            *members.columns, F.coalesce("component", "key").alias("label")).checkpoint()
 
     # What is left to compare are classes with different labels: per list those outside its largest group with all.
-    grouped = lists.select("shingle", "key").join(labels, "key")
+    grouped = lists.select("shingle", "key").join(labelled.select("key", "label"), "key")
     sizes = grouped.groupBy("shingle", "label").count()
     largest = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("largest"),
                                            F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    mixed = grouped.join(largest, "shingle").withColumn("outside", F.col("label") != F.col("largest"))
-    side = lambda name: mixed.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "n", "label", "outside")))
+    mixed = (grouped.join(largest, "shingle").withColumn("outside", F.col("label") != F.col("largest"))
+             .join(members.select("key", "n", "sketch"), "key"))
+    side = lambda name: mixed.select(
+        "shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "n", "sketch", "label", "outside")))
     n_a, n_b = F.col("n_a"), F.col("n_b")
     rest = (side("a").where("outside_a").join(side("b"), "shingle")
             .where((F.col("label_a") != F.col("label_b")) & (~F.col("outside_b") | (F.col("key_a") < F.col("key_b")))
-                   & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)))
+                   & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+                   & (_differing() <= _may_differ(n_a, n_b, percent)))
             .groupBy(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
             .agg(F.count("*").alias("met"), F.max(_needed(n_a, n_b, percent)).alias("needed"))
             .where("met >= needed").select("a", "b"))
@@ -218,6 +243,16 @@ def _needed(n_a: Column, n_b: Column, percent: int) -> Column:
     return F.ceil(percent * (n_a + n_b) / (100 + percent)) - F.greatest(not_looked_up(n_a), not_looked_up(n_b))
 
 
+def _may_differ(n_a: Column, n_b: Column, percent: int) -> Column:
+    """How many shingles two similar sets of these sizes hold at most that the other one lacks."""
+    return n_a + n_b - 2 * F.ceil(percent * (n_a + n_b) / (100 + percent))
+
+
+def _differing() -> Column:
+    """In how many bits ``sketch_a`` and ``sketch_b`` differ."""
+    return sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_LENGTH)), F.lit(0))
+
+
 def _linked(documents: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The pairs of classes (``a, b``) that are similar, by their whole sets."""
     spark = documents.sparkSession
