@@ -13,6 +13,7 @@ from ..operators.feed import approx_quantiles
 from ..operators.mart import daily_mart, final_table, staging_projection
 from ..operators.raw import current_rows
 from ..operators.replay import apply_reports
+from ..operators.reports import monthly_report, rolling_backtest
 from ..operators.upsert import append_stamped, delete_matching, replace_by_key
 from ..sources import payloads as PL
 from ..store import Warehouse, new_workspace
@@ -144,6 +145,16 @@ def replayed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_quantiles(_replayed(spark, tables_dir))
 
 
+def replayed_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weather per location over the replayed actuals."""
+    return monthly_report(_replayed(spark, tables_dir))
+
+
+def replayed_rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the rolling-mean forecast by days ahead, from every past day of the replayed actuals."""
+    return rolling_backtest(_replayed(spark, tables_dir))
+
+
 def replayed_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored forecasts scored against the replayed actuals, per model and horizon."""
     act = _replayed(spark, tables_dir).where(F.col("temp_max").isNotNull()).select(
@@ -220,3 +231,31 @@ SELECT f.model_name, CAST(f.forecast_date - f.train_end_date AS INTEGER) AS hori
        avg(abs(f.predicted_temp_max - r.temp_max)) AS mae, avg(f.predicted_temp_max - r.temp_max) AS bias
 FROM forecast_daily f JOIN replayed r ON r.location_name = f.location_name AND r.date = f.forecast_date
 WHERE r.temp_max IS NOT NULL GROUP BY 1, 2"""
+
+REPLAYED_MONTHLY_REPORT_SQL = f"""
+SELECT location_name, CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(count(*) AS INTEGER) AS days_reported,
+       CAST(day(last_day(min(date))) - count(*) AS INTEGER) AS days_missing,
+       avg(temp_mean) AS mean_temp, max(temp_max) AS highest_temp_max,
+       first(date ORDER BY temp_max DESC, date) FILTER (temp_max IS NOT NULL) AS hottest_date,
+       min(temp_min) AS lowest_temp_min,
+       first(date ORDER BY temp_min, date) FILTER (temp_min IS NOT NULL) AS coldest_date,
+       sum(precip_mm) AS total_precip_mm
+FROM ({REPLAY_LOG_SQL}) GROUP BY 1, 2
+"""
+
+REPLAYED_ROLLING_BACKTEST_SQL = f"""
+WITH actuals AS MATERIALIZED ({REPLAY_LOG_SQL}),
+ranked AS (
+  SELECT o.location_name, o.date, h.temp_max,
+         row_number() OVER (PARTITION BY o.location_name, o.date ORDER BY h.date DESC) AS place
+  FROM actuals o LEFT JOIN actuals h ON h.location_name = o.location_name AND h.temp_max IS NOT NULL
+   AND h.date BETWEEN o.date - 60 AND o.date),
+predicted AS (
+  SELECT location_name, date, coalesce(avg(temp_max), 0.0) AS prediction FROM ranked WHERE place <= 7 GROUP BY 1, 2)
+SELECT p.location_name, CAST(a.date - p.date AS INTEGER) AS days_ahead, count(*) AS n_pairs,
+       avg(abs(prediction - temp_max)) AS mae, avg(prediction - temp_max) AS bias,
+       sqrt(avg((prediction - temp_max) * (prediction - temp_max))) AS rmse
+FROM predicted p JOIN actuals a ON a.location_name = p.location_name AND a.date BETWEEN p.date + 1 AND p.date + 7
+WHERE a.temp_max IS NOT NULL GROUP BY 1, 2
+"""

@@ -10,6 +10,8 @@ FORECAST_DAY = dt.date(2025, 4, 1)
 FORECAST_RUN_TS = dt.datetime(2025, 4, 1, 7, 0, 0)
 INGEST_DAY = dt.date(2025, 6, 15)
 INGEST_RUN_TS = dt.datetime(2025, 6, 15, 7, 0, 0)
+FIRST_LOAD_DAY = dt.date(2025, 9, 30)
+FIRST_LOAD_TS = dt.datetime(2025, 9, 30, 7, 0, 0)
 HISTORY_DAYS = 60
 HORIZON_DAYS = 7
 METRIC = "temp_max"

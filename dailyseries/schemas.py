@@ -87,6 +87,14 @@ MART_DAILY = T.StructType(STAGING_FINAL.fields + [
     T.StructField("temp_max_pct_change_vs_prior_day", T.DoubleType()),
 ])
 
+# Failing rows per check, one set of rows for every run of the checks.
+QUALITY_RESULTS = T.StructType([
+    T.StructField("check_name", T.StringType()),
+    T.StructField("failing_rows", T.LongType()),
+    T.StructField("passed", T.BooleanType()),
+    T.StructField("checked_at", T.TimestampType()),
+])
+
 # The four daily metrics requested from the API, in request order.
 API_METRICS = ["temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_sum"]
 
@@ -116,5 +124,7 @@ TABLES = {
     "raw_daily": RAW_DAILY,
     "forecast_daily": FORECAST_DAILY,
     "forecast_history": FORECAST_HISTORY,
+    "final_daily": FINAL_DAILY,
+    "quality_results": QUALITY_RESULTS,
     "run_settings": RUN_SETTINGS,
 }

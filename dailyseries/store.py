@@ -141,6 +141,11 @@ class Warehouse:
             self._next_dir(name))
         return self.read(name)
 
+    def create(self, name: str) -> None:
+        """Write ``name`` as an empty table with its declared columns unless a version of it exists."""
+        if not self.version(name):
+            self.replace(name, self.spark.createDataFrame([], self._schema(name)))
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df`` to ``name`` without rewriting the rows already stored."""
         schema = self._schema(name, df)

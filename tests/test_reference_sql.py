@@ -45,6 +45,8 @@ CASES = [
     (ingest.ingest_daily_run, ingest.INGEST_DAILY_RUN_SQL),
     (ingest.replay_log, ingest.REPLAY_LOG_SQL),
     (ingest.replayed_mart, ingest.REPLAYED_MART_SQL),
+    (ingest.replayed_monthly_report, ingest.REPLAYED_MONTHLY_REPORT_SQL),
+    (ingest.replayed_rolling_backtest, ingest.REPLAYED_ROLLING_BACKTEST_SQL),
     (streams.stream_ingest, streams.STREAM_INGEST_SQL),
     (streams.stream_health, streams.STREAM_HEALTH_SQL),
 ]
