@@ -1,10 +1,10 @@
 """Main text of web pages, with the parts that a site repeats on its pages removed.
 
-Every page is split into its top content subtrees.  Each subtree's hash is
-counted per host over all pages in Spark; subtrees that recur on many pages of a host are
-its template and are deleted, along with elements whose tag or class says that
-they are no article text.  An ``article`` or ``main`` element is what a page is
-about, so its text stays even where sites repeat it.
+The text of every block element, at any depth, is hashed as a subtree.  Hashes are counted
+per host over all pages in Spark; the largest subtrees that recur on many pages of a
+host are its template and are deleted.  So are elements whose tag or class says that they are no
+article text.  Where an ``article`` or ``main``
+element has text of its own, that is what the page is about, and text outside is left out.
 """
 
 from __future__ import annotations
@@ -27,15 +27,17 @@ from .batches import map_batches, portions, scratch_folder
 
 #: A subtree belongs to the template from this many pages of a host on.
 TEMPLATE_PAGES = 5
+#: Shorter subtrees ("more", "Summary", a table's "yes") recur in main texts too; they go only with a larger one around them.
+TEMPLATE_LETTERS = 15
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
                  r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
-MARKED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+MARKED = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is no article text.
-FURNITURE = frozenset("nav header footer aside form button select option dialog menu head title".split())
-#: Words in a class, id or role that say the same of any element.
+FURNITURE = frozenset("nav header footer aside form button select option dialog menu head".split())
+#: Class names, ids and roles that say the same of any element.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social "
@@ -48,68 +50,150 @@ BLOCKS = frozenset(
 
 
 @dataclass
-class Subtree:
-    """A run of blocks under one element, hashed as one unit of a page."""
+class Page:
+    """The visible text of a page by its blocks, and the hashes of the subtrees that hold them."""
 
-    in_article: bool
-    blocks: list[str] = field(default_factory=list)
+    blocks: list[tuple[str, bool]] = field(default_factory=list)  # text, whether an article holds it
+    subtrees: list[tuple[int, int, int]] = field(default_factory=list)  # first block, end, hash
+    content: int = 0
 
-    @property
-    def hash(self) -> int:
-        return int.from_bytes(blake2b("\n".join(self.blocks).encode(), digest_size=8).digest(), "big", signed=True)
 
+def _hash(data: bytes) -> int:
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
 
-def subtrees(html: str) -> list[Subtree]:
-    """The text of a page by its outermost blocks, furniture left out, in page order.
 
-    End tags may be missing or wrong: an end tag closes the nearest open element of its name, and one
-    without an open element is ignored.
+def _is_furniture(name: str, attributes: str) -> bool:
+    """Whether the tag, or a word in its class, id or role, says that an element is no article text."""
+    if name in ("html", "body"):
+        return False
+    if name in FURNITURE:
+        return True
+    marks = " ".join("".join(values) for _, *values in MARKED.findall(attributes)).lower()
+    return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
+
+
+@dataclass
+class Element:
+    name: str
+    furniture: bool
+    start: int  # letters of the page before it
+    size: int = 0
+    last: int = 0  # number of the last element inside
+    end: int = 0  # place of its end among the parts of the page
+
+
+def _elements(html: str) -> tuple[list[Element], list[str | int]]:
+    """All elements in page order, and the page as texts, elements that start (k) and that end (~k).
+
+    End tags may be missing or wrong: an end tag closes the nearest open element of its name, one
+    without an open element is ignored, and a block ends the paragraph before it.
     """
-    out: list[Subtree] = []
-    opened: list[tuple[str, bool]] = []  # name, whether its text is left out
-    text: list[str] = []
-    hidden = articles = 0
+    elements: list[Element] = []
+    parts: list[str | int] = []
+    opened: list[int] = []
+    letters = position = 0
 
-    def close_block(new_subtree: bool) -> None:
-        nonlocal text
-        block = " ".join(unescape("".join(text)).split())
-        text = []
-        if block:
-            if not out or out[-1].in_article != (articles > 0) or new_subtree:
-                out.append(Subtree(articles > 0))
-            out[-1].blocks.append(block)
+    def close(count: int) -> None:
+        for _ in range(count):
+            k = opened.pop()
+            own = elements[k]
+            own.size, own.last, own.end = letters - own.start, len(elements) - 1, len(parts)
+            parts.append(~k)
+
+    def add(text: str) -> None:
+        nonlocal letters
+        if text:
+            parts.append(text)
+            letters += len(text.strip())
 
-    position = 0
     for tag in TAG.finditer(html):
-        if not hidden:
-            text.append(html[position:tag.start()])
+        add(html[position:tag.start()])
         position = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
-        if name == "br" and not hidden:
-            text.append(" ")
-        if name in BLOCKS:
-            close_block(len(opened) <= 3)
         if tag[2]:
-            if any(n == name for n, _ in opened):
-                while opened:
-                    last, was_hidden = opened.pop()
-                    hidden -= was_hidden
-                    articles -= last in ARTICLE
-                    if last == name:
-                        break
-        elif name not in VOID and not tag[4].endswith("/"):
-            marks = " ".join("".join(m) for m in MARKED.findall(tag[4])).lower()
-            own = name in FURNITURE or bool(marks) and not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
-            own = own and name not in ("html", "body")
-            opened.append((name, own))
-            hidden += own
-            articles += name in ARTICLE
-    if not hidden:
-        text.append(html[position:])
-    close_block(False)
-    return out
+            depth = next((d for d, k in enumerate(reversed(opened), 1) if elements[k].name == name), 0)
+            close(depth)
+            continue
+        if name in BLOCKS:
+            depth = next((d for d, k in enumerate(reversed(opened), 1) if elements[k].name in BLOCKS), 0)
+            if depth and elements[opened[-depth]].name == "p":
+                close(depth)
+        opened.append(len(elements))
+        parts.append(len(elements))
+        elements.append(Element(name, _is_furniture(name, tag[4]), letters))
+        if name in VOID or tag[4].endswith("/"):
+            close(1)
+    add(html[position:])
+    close(len(opened))
+    return elements, parts
+
+
+def parse_page(html: str) -> Page:
+    """Blocks of text in page order, furniture left out, and the subtrees of blocks at any depth.
+
+    A subtree's hash is made of the hashes inside it; an element around a single subtree adds none.
+    """
+    elements, parts = _elements(html)
+    hidden = [e.furniture for e in elements]
+    page = Page()
+    inside: list[tuple[int, list[int]]] = [(0, [])]  # per open block element: its first block and the hashes in it
+    text: list[str] = []
+    ends = [0]  # letters up to each block
+    articles = 0
+
+    def add_subtree(first: int, own: int) -> None:
+        if ends[-1] - ends[first] >= TEMPLATE_LETTERS:
+            page.subtrees.append((first, len(page.blocks), own))
+
+    def end_block() -> None:
+        block = " ".join(unescape("".join(text)).split())
+        text.clear()
+        if block:
+            own = _hash(block.encode("utf-8", "surrogatepass"))
+            page.blocks.append((block, articles > 0))
+            ends.append(ends[-1] + len(block))
+            add_subtree(len(page.blocks) - 1, own)
+            inside[-1][1].append(own)
+
+    def end_subtree() -> int:
+        first, hashes = inside.pop()
+        if len(hashes) == 1:
+            return hashes[0]
+        own = _hash(b"".join(h.to_bytes(8, "big", signed=True) for h in hashes))
+        if hashes:
+            add_subtree(first, own)
+        return own
+
+    at = 0
+    while at < len(parts):
+        part = parts[at]
+        at += 1
+        if isinstance(part, str):
+            text.append(part)
+            continue
+        own = elements[part if part >= 0 else ~part]
+        if own.name == "br" and part >= 0:
+            text.append(" ")
+        if own.name in BLOCKS:
+            end_block()
+        if part >= 0 and hidden[part]:
+            at = own.end + 1
+            continue
+        if own.name in BLOCKS:
+            if part >= 0:
+                articles += own.name in ARTICLE
+                inside.append((len(page.blocks), []))
+            else:
+                articles -= own.name in ARTICLE
+                first = inside[-1][0]
+                whole = end_subtree()
+                if len(page.blocks) > first:
+                    inside[-1][1].append(whole)
+    end_block()
+    page.content = end_subtree()
+    return page
 
 
 def host_of(url: str | None) -> str:
@@ -119,8 +203,8 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-PARSED = ("row long, host string, has_article boolean, text string, "
-          "loose array<struct<place: int, hash: bigint, text: string>>")
+PARSED = ("row long, host string, content long, blocks array<struct<text: string, in_article: boolean>>, "
+          "subtrees array<struct<first: int, end: int, hash: bigint>>")
 
 
 def _parse(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -128,18 +212,22 @@ def _parse(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
     for batch in portions(batches, "html"):
         out = []
         for url, html in zip(batch["url"], batch["html"], strict=True):
-            parts = subtrees(html.as_py() or "")
-            has_article = any(s.in_article for s in parts)
+            page = parse_page(html.as_py() or "")
             out.append({
-                "row": row, "host": host_of(url.as_py()), "has_article": has_article,
-                "text": "\n\n".join(b for s in parts if s.in_article for b in s.blocks),
-                "loose": [{"place": k, "hash": s.hash, "text": "" if has_article else "\n\n".join(s.blocks)}
-                          for k, s in enumerate(parts) if not s.in_article]})
+                "row": row, "host": host_of(url.as_py()), "content": page.content,
+                "blocks": [{"text": t, "in_article": a} for t, a in page.blocks],
+                "subtrees": [{"first": f, "end": e, "hash": h} for f, e, h in page.subtrees]})
             row += 1
-        new = pa.array(out, pa.struct([f for f in schema if f.name in ("row", "host", "has_article", "text", "loose")]))
+        new = pa.array(out, pa.struct([schema.field(n) for n in ("row", "host", "content", "blocks", "subtrees")]))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], *new.flatten()], schema.names)
 
 
+def template_subtrees(parsed: DataFrame) -> DataFrame:
+    """``host, hash`` of the subtrees that recur on enough pages of their host."""
+    return (parsed.select("host", F.explode(F.array_distinct("subtrees.hash")).alias("hash"))
+            .groupBy("host", "hash").count().where(F.col("count") >= TEMPLATE_PAGES).select("host", "hash"))
+
+
 def main_texts(pages: DataFrame, folder: str) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``); "" where no text is left.
 
@@ -153,15 +241,16 @@ def main_texts(pages: DataFrame, folder: str) -> DataFrame:
     map_batches(pages.select("page_id", "url", "html"), lambda batches: _parse(batches, arrow), schema) \
         .write.parquet(folder)
     parsed = spark.read.schema(schema).parquet(folder)
-    template = (parsed.select("host", F.explode(F.array_distinct("loose.hash")).alias("hash"))
-                .groupBy("host", "hash").count().where(F.col("count") >= TEMPLATE_PAGES))
-    own = (parsed.where(~F.col("has_article")).select("row", "host", F.inline("loose"))
-           .join(template, ["host", "hash"], "left_anti")
-           .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("parts"))
-           .select("row", F.array_join("parts.text", "\n\n").alias("own_text")))
-    return (parsed.where(F.col("has_article")).select("page_id", "url", "text")
-            .unionByName(parsed.where(~F.col("has_article")).join(own, "row", "left")
-                         .select("page_id", "url", F.coalesce("own_text", F.lit("")).alias("text"))))
+    repeated = (parsed.select("row", "host", F.inline("subtrees")).join(template_subtrees(parsed), ["host", "hash"])
+                .groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("repeated")))
+    own = F.when(F.col("repeated").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda _, i: ~F.exists(
+        "repeated", lambda r: (r["first"] <= i) & (i < r["end"]))))
+    in_article = F.filter("own", lambda b: b.in_article)
+    return (parsed.select("row", "page_id", "url", "blocks").join(repeated, "row", "left")
+            .select("page_id", "url", own.alias("own"))
+            .select("page_id", "url", "own", in_article.alias("article"))
+            .select("page_id", "url", F.array_join(
+                F.when(F.size("article") > 0, F.col("article")).otherwise(F.col("own")).getField("text"), "\n\n").alias("text")))
 
 
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
