@@ -1,7 +1,7 @@
 """Main text of web pages, with the parts that a site repeats on its pages removed.
 
 The text of every block element, at any depth, is hashed as a subtree.  Hashes are counted
-per host over all pages in Spark; the largest subtrees that recur on many pages of a
+per host over all different pages in Spark; the largest subtrees that recur on many pages of a
 host are its template and are deleted.  So are elements whose tag or class says that they are no
 article text.  Where an ``article`` or ``main``
 element has text of its own, that is what the page is about, and text outside is left out.
@@ -25,8 +25,9 @@ from pyspark.sql.types import StructType
 
 from .batches import map_batches, portions, scratch_folder
 
-#: A subtree belongs to the template from this many pages of a host on.
-TEMPLATE_PAGES = 5
+#: A subtree belongs to the template if at least so many different pages of a host hold it, and this share of them.
+#: The share leaves room for sites whose sections or languages have templates of their own.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
 #: Shorter subtrees ("more", "Summary", a table's "yes") recur in main texts too; they go only with a larger one around them.
 TEMPLATE_LETTERS = 15
 
@@ -223,9 +224,11 @@ def _parse(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
 
 
 def template_subtrees(parsed: DataFrame) -> DataFrame:
-    """``host, hash`` of the subtrees that recur on enough pages of their host."""
-    return (parsed.select("host", F.explode(F.array_distinct("subtrees.hash")).alias("hash"))
-            .groupBy("host", "hash").count().where(F.col("count") >= TEMPLATE_PAGES).select("host", "hash"))
+    """``host, hash`` of the subtrees that recur on enough different pages of their host; copies of a page count once."""
+    pages = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    return (parsed.select("host", "content", F.explode("subtrees.hash").alias("hash")).distinct()
+            .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+            .join(pages, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).select("host", "hash"))
 
 
 def main_texts(pages: DataFrame, folder: str) -> DataFrame:
