@@ -3,7 +3,7 @@
 The text of every block element, at any depth, is hashed as a subtree.  Hashes are counted
 per host over all different pages in Spark; the largest subtrees that recur on many pages of a
 host are its template and are deleted.  So are elements whose tag or class says that they are no
-article text.  Where an ``article`` or ``main``
+article text, unless they hold an article or most of the page.  Where an ``article`` or ``main``
 element has text of its own, that is what the page is about, and text outside is left out.
 """
 
@@ -64,13 +64,16 @@ def _hash(data: bytes) -> int:
 
 
 def _is_furniture(name: str, attributes: str) -> bool:
-    """Whether the tag, or a word in its class, id or role, says that an element is no article text."""
+    """Whether the tag, or one whole class name, id or role, says that an element is no article text."""
     if name in ("html", "body"):
         return False
     if name in FURNITURE:
         return True
-    marks = " ".join("".join(values) for _, *values in MARKED.findall(attributes)).lower()
-    return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
+    for kind, *values in MARKED.findall(attributes):
+        value = "".join(values).lower()
+        if not FURNITURE_WORDS.isdisjoint(value.split() if kind.lower() == "class" else [value.strip()]):
+            return True
+    return False
 
 
 @dataclass
@@ -131,13 +134,25 @@ def _elements(html: str) -> tuple[list[Element], list[str | int]]:
     return elements, parts
 
 
+def _hidden(elements: list[Element]) -> list[bool]:
+    """Furniture, except what holds an article or most of the page's text."""
+    letters = max((e.start + e.size for e in elements), default=0)
+    hidden = [False] * len(elements)
+    articles = [0] * (len(elements) + 1)  # visible ones from an element on
+    for k in range(len(elements) - 1, -1, -1):
+        own = elements[k]
+        hidden[k] = own.furniture and 2 * own.size <= letters and articles[k + 1] == articles[own.last + 1]
+        articles[k] = articles[k + 1] + (own.name in ARTICLE and not hidden[k])
+    return hidden
+
+
 def parse_page(html: str) -> Page:
     """Blocks of text in page order, furniture left out, and the subtrees of blocks at any depth.
 
     A subtree's hash is made of the hashes inside it; an element around a single subtree adds none.
     """
     elements, parts = _elements(html)
-    hidden = [e.furniture for e in elements]
+    hidden = _hidden(elements)
     page = Page()
     inside: list[tuple[int, list[int]]] = [(0, [])]  # per open block element: its first block and the hashes in it
     text: list[str] = []
