@@ -1,11 +1,12 @@
 """Personal data found by fixed patterns and by the labels that such data tends to follow.
 
 E-mail addresses, phone numbers, card numbers and IP addresses have patterns of their own.
-They are also seeds: texts introduce them by labels ("phone: ...", "contact = ..."), and
-the same labels introduce identifiers that no fixed pattern knows.  Labels and the
-values they introduce form a graph.  In each round a label is scored by the share of its
-values that are held to be personal, and a value by the labels that introduce it.  Values
-that look like identifiers and follow a label of high score are reported as well.
+They are also seeds: texts introduce them by certain words ("phone: ...", "call me at ..."), and
+the same words introduce identifiers that no fixed pattern knows.  The one to three words before
+a value are its labels; labels and values form a graph.  In each round a label is scored by the
+share of its values that are held to be personal, and a value by its labels.  A label of high score
+that mostly stands before such values, unlike "of" or "the", is trusted: every identifier after it
+is reported as well.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..store import new_workspace
-from .columns import total
+from .columns import let, total
 from .spans import FOUND, SPANS, count_kind, joined, match_places, named_spans, of_kinds
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -23,12 +24,18 @@ CARD = r"[0-9]([\x20-]?[0-9])+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone"]
 
-#: A label, the sign after it and the value it introduces.
-LABELLED = r"[A-Za-z][A-Za-z_-]{1,30}\x20?[:=#]\x20?[^\s,;]{5,60}"
-LABEL, VALUE = r"^([A-Za-z][A-Za-z_-]{1,30})", r"[:=#]\x20?([^\s,;]{5,60})$"
+#: What looks like an identifier, whole: digits in groups, or a word with digits in it.
+IDENTIFIER = (r"""(?<![^\s,;:=#("'<\[])(?:[+(]{0,2}[0-9][0-9\x20()./-]*[0-9](?![\p{L}\p{N}_@-])"""
+              r"""|[^\s,;:=#0-9]*+[0-9](?:[^\s,;]*[^\s,;.!?)\]}>"'])?)""")
+IDENTIFIER_DIGITS = 3
+LABEL_WORDS = 3
+#: Labels are looked for in so many characters before a value.
+LABEL_REACH = 100
 ROUNDS = 3
 #: A label needs this score, and this many different values, to discover new ones.
 LEAST_SCORE, LEAST_VALUES = 0.8, 10
+#: At least this share of a label's places in all texts must have an identifier after it.
+LEAST_USE = 0.25
 
 
 def passes_luhn(number: Column) -> Column:
@@ -57,47 +64,83 @@ def find_personal_data(text: Column) -> Column:
                         for kind, pattern, hinted, valid in kinds])
 
 
+def _words(text: Column) -> Column:
+    """Words in lower case without brackets and quotes; a sign (``:``, ``=`` or ``#``) ends its word."""
+    plain = F.lower(F.translate(text, "()[]{}<>\"'", " " * 10))
+    return F.filter(F.split(plain, r"\s+|(?<=[:=#])(?=\S)"), lambda w: w != "")
+
+
+def _label(words: Column, at: Column, n: int) -> Column:
+    return F.xxhash64(*(F.get(words, at + k) for k in range(n)))
+
+
+def _labels_before(text: Column, start: Column) -> Column:
+    """Hashes of the last one, two and three words before ``start``."""
+    reach = F.least(start, F.lit(LABEL_REACH))
+    # The first word may be cut off where the reach begins.
+    whole = lambda words: F.size(words) - (start > LABEL_REACH).cast("int")
+    return let(_words(F.substring(text, start - reach + 1, reach)), lambda words: F.filter(
+        F.array(*(F.when(whole(words) >= n, _label(words, F.size(words) - n, n)) for n in range(1, LABEL_WORDS + 1))),
+        lambda label: label.isNotNull()))
+
+
+def _all_labels(words: Column) -> Column:
+    """Hashes of every one, two and three words in a row."""
+    in_a_row = lambda n: F.transform(F.slice(words, n, F.greatest(F.size(words) - n + 1, F.lit(0))),
+                                     lambda _, i: _label(words, i, n))
+    return F.flatten(F.array(*(in_a_row(n) for n in range(1, LABEL_WORDS + 1))))
+
+
 def label_scores(values: DataFrame) -> DataFrame:
     """``label, score`` from ``label, value, known``: how surely a label introduces personal data, 0 to 1."""
     edges = values.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("seed"))
+    enough = edges.groupBy("label").count().where(F.col("count") >= LEAST_VALUES).select("label")
+    edges = edges.join(enough, "label").checkpoint()
     scored = edges.withColumn("held", F.col("seed"))
     for _ in range(ROUNDS):
-        labels = scored.groupBy("label").agg(
-            (F.sum("held") / (F.count("*") + 1)).alias("score"), F.count("*").alias("n_values"))
+        labels = scored.groupBy("label").agg((F.sum("held") / (F.count("*") + 1)).alias("score"))
         support = edges.join(labels, "label").groupBy("value").agg(F.avg("score").alias("support"))
         scored = edges.join(support, "value").withColumn("held", F.greatest("seed", "support")).checkpoint()
-    return labels.where((F.col("score") >= LEAST_SCORE) & (F.col("n_values") >= LEAST_VALUES)).select("label", "score")
+    return labels.where(F.col("score") >= LEAST_SCORE)
+
+
+def trusted_labels(values: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """``label`` of high score that introduces identifiers wherever it stands in ``texts``, not just now and then."""
+    values.join(label_scores(values).select("label"), "label").groupBy("label").agg(F.count("*").alias("n_values")) \
+        .write.parquet(folder)
+    labels = values.sparkSession.read.parquet(folder)
+    # explode() would add a filter that splits the text anew for every word.
+    uses = (texts.select(_words(F.col("text")).alias("words")).select(F.explode_outer(_all_labels(F.col("words"))).alias("label"))
+            .join(labels, "label").groupBy("label").agg(F.count("*").alias("n_uses"), F.first("n_values").alias("n_values")))
+    return uses.where(F.col("n_values") >= LEAST_USE * F.col("n_uses")).select("label")
 
 
 def detect(documents: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``spans`` (start, rank, kind, end in code points) for every row of ``documents``.
 
-    Spans of kind ``labelled`` are identifiers that only their label gives away.  A NULL text is an empty
-    one.  Labelled values are kept in the new folder ``folder`` while labels are scored.
+    Spans of kind ``labelled`` are identifiers that only the words before them give away.  A NULL text is an
+    empty one.  All places are kept in the new folder ``folder`` while labels are scored.
     """
     spark = documents.sparkSession
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = documents.select(F.col(key), body.alias("text"), F.xxhash64(body).alias("version"))
-    labelled = F.rlike("text", F.lit("[:=#]"))
-    places = match_places(F.col("text"), LABELLED, lambda m: F.lit(True))
-    (rows.where(labelled).select(key, "version", "text", F.explode(places).alias("place"))
-     .select(key, "version", F.col("place.end").alias("end"),
-             F.expr("substring(text, place.start + 1, place.end - place.start)").alias("match"))
-     .select(key, "version", "end", F.lower(F.regexp_extract("match", LABEL, 1)).alias("label"),
-             F.regexp_extract("match", VALUE, 1).alias("value"))
-     .withColumn("known", F.col("value").rlike(f"^({EMAIL}|{IP}|{PHONE})$") | F.col("value").rlike(r"^\+?\(?[0-9]{3}\)?[0-9-]{4,}$"))
-     .write.parquet(folder))
-    values = spark.read.parquet(folder)
-    discovered = (values.where(~F.col("known") & F.col("value").rlike("[0-9].*[0-9].*[0-9]"))
-                  .join(label_scores(values).select("label"), "label")
-                  .groupBy(key, "version").agg(F.collect_set(F.struct(
-                      (F.col("end") - F.length("value")).alias("start"), F.lit(len(KINDS)).alias("rank"),
-                      F.lit("labelled").alias("kind"), F.col("end").alias("end"))).cast(SPANS).alias("discovered")))
-    found = rows.select(key, "version", find_personal_data(F.col("text")).alias("spans"))
-    free = lambda base, new: F.filter(new, lambda s: ~F.exists(base, lambda b: (b.start < s.end) & (s.start < b.end)))
-    return (found.join(discovered, [key, "version"], "left")
-            .select(key, F.when(F.col("discovered").isNull(), F.col("spans")).otherwise(
-                F.array_sort(F.concat("spans", free(F.col("spans"), F.col("discovered"))))).alias("spans")))
+    rows = documents.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    identifiers = F.when(F.rlike("text", F.lit("[0-9]")), match_places(
+        F.col("text"), IDENTIFIER, lambda m: _digits(m) >= IDENTIFIER_DIGITS)).otherwise(F.array().cast(FOUND))
+    place = lambda s, known: F.struct(
+        s.start.alias("start"), s.end.alias("end"), F.lit(known).alias("known"),
+        F.xxhash64(F.substring(F.col("text"), s.start + 1, s.end - s.start)).alias("value"),
+        _labels_before(F.col("text"), s.start).alias("labels"))
+    unknown = F.filter("identifiers", lambda i: ~F.exists("spans", lambda s: (s.start < i.end) & (i.start < s.end)))
+    (rows.select(key, "text", find_personal_data(F.col("text")).alias("spans"), identifiers.alias("identifiers"))
+     .select(F.monotonically_increasing_id().alias("row"), key, "spans", F.concat(
+         F.transform("spans", lambda s: place(s, True)), F.transform(unknown, lambda s: place(s, False))).alias("places"))
+     .write.parquet(f"{folder}/places"))
+    found = spark.read.parquet(f"{folder}/places")
+    values = found.select("row", F.inline("places")).withColumn("label", F.explode("labels")).drop("labels")
+    discovered = (values.where(~F.col("known")).join(trusted_labels(values, rows, f"{folder}/labels"), "label")
+                  .groupBy("row").agg(F.collect_set(F.struct(
+                      "start", F.lit(len(KINDS)).alias("rank"), F.lit("labelled").alias("kind"), "end")).cast(SPANS).alias("discovered")))
+    return found.select("row", key, "spans").join(discovered, "row", "left").select(key, F.when(
+        F.col("discovered").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "discovered"))).alias("spans"))
 
 
 def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
