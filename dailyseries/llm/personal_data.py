@@ -109,7 +109,7 @@ def trusted_labels(values: DataFrame, texts: DataFrame, folder: str) -> DataFram
     values.join(label_scores(values).select("label"), "label").groupBy("label").agg(F.count("*").alias("n_values")) \
         .write.parquet(folder)
     labels = values.sparkSession.read.parquet(folder)
-    # explode() would add a filter that splits the text anew for every word.
+    # Unlike explode_outer(), explode() puts a filter on its input, which can repeat the split.
     uses = (texts.select(_words(F.col("text")).alias("words")).select(F.explode_outer(_all_labels(F.col("words"))).alias("label"))
             .join(labels, "label").groupBy("label").agg(F.count("*").alias("n_uses"), F.first("n_values").alias("n_values")))
     return uses.where(F.col("n_values") >= LEAST_USE * F.col("n_uses")).select("label")
