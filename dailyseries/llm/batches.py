@@ -31,9 +31,10 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
 
 
 def portions(batches: Batches, text: str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text; a longer text forms its own batch."""
+    """The same rows in batches of about ``size`` bytes of text, or list entries; a longer text forms its own batch."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        length = pc.list_value_length if pa.types.is_list(batch[text].type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             held = ends[start - 1] if start else 0

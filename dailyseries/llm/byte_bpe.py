@@ -77,7 +77,7 @@ class BytePairCoder:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        self._tokens = Ragged(tokens)
+        self.tokens = Ragged(tokens)
         self.size = len(tokens)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self._pairs = {(a, b): rank for token, rank in ranks.items() for k in range(1, len(token))
@@ -115,7 +115,7 @@ class BytePairCoder:
         return table.join(numbers), sums_by_text(table.lengths[numbers], counts)
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return self._tokens.join(ids).tobytes()
+        return self.tokens.join(ids).tobytes()
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         pieces = [self._split.findall(part) for part in parts]

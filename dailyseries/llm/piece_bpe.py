@@ -16,11 +16,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from .batches import Ragged, list_array, map_batches, portions, split_words, sums_by_text
+from .byte_bpe import NO_RANK, PairRanks
 
 #: How pieces write a space.
 SPACE = "▁"
@@ -36,7 +35,48 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words that a worker remembers, and the longest of them in characters.
 REMEMBERED, REMEMBERED_CHARS = 500_000, 64
 #: Pairs of adjacent pieces whose check a worker remembers.
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 1 << 20
+#: Checked pairs in order and their results; the last entry only ends the table.
+NO_PAIRS = np.array([np.iinfo(np.int64).max]), np.array([False])
+
+
+class LongestPieces:
+    """An Aho-Corasick automaton as arrays, which reads many words at once, one character of each per step.
+
+    It holds the pieces backwards and reads words from their end, so the longest match at a character is the longest
+    piece that starts there.
+    """
+
+    def __init__(self, ids: dict[str, int]):
+        backwards = {piece[::-1]: i for piece, i in ids.items()}
+        states = {text: k for k, text in enumerate(sorted({p[:k] for p in backwards for k in range(len(p) + 1)}, key=len))}
+        # Where a state has no step for a character, the longest other state that it ends with is tried.
+        self._shorter = np.zeros(len(states), np.int64)
+        self._piece = np.full(len(states), -1)
+        for text, k in states.items():
+            if text:
+                self._shorter[k] = next(states[text[i:]] for i in range(1, len(text) + 1) if text[i:] in states)
+                self._piece[k] = backwards.get(text, self._piece[self._shorter[k]])
+        steps = np.array([(states[text[:-1]], ord(text[-1]), k) for text, k in states.items() if text], np.int64)
+        self._steps = PairRanks(*steps.reshape(-1, 3).T)
+
+    def find(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The longest piece that starts at each character of the words ``codes[start:stop]``, or -1."""
+        found = np.full(len(codes), -1)
+        at, state = stops - 1, np.zeros(len(stops), np.int64)
+        while len(at):
+            following = self._steps.find(state, codes[at])
+            lost = np.flatnonzero(following == NO_RANK)
+            while len(lost):
+                following[lost] = 0
+                lost = lost[state[lost] > 0]
+                state[lost] = self._shorter[state[lost]]
+                following[lost] = self._steps.find(state[lost], codes[at[lost]])
+                lost = lost[following[lost] == NO_RANK]
+            found[at] = self._piece[following]
+            left = at > starts
+            at, state, starts = at[left] - 1, following[left], starts[left]
+        return found
 
 
 class PieceCoder:
@@ -49,14 +89,22 @@ class PieceCoder:
     def __init__(self, scores: dict[str, float], ids: dict[str, int], byte_ids: list[int], size: int):
         if any(SPACE in piece.lstrip(SPACE) for piece in scores):
             raise ValueError("a piece goes on past the end of a word")
-        self._scores, self._ids, self._byte_ids = scores, ids, byte_ids
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for piece in scores:
-            self._automaton.add_word(piece)
-        self._automaton.make_automaton()
-        self._shorter = {piece: next((piece[:k] for k in range(len(piece) - 1, 1, -1) if piece[:k] in scores), piece[:1])
-                         for piece in scores if len(piece) > 1}
-        self._stay_apart = lru_cache(REMEMBERED_PAIRS)(lambda a, b: self._merge(a + b) == ([a, b] if a else [b]))
+        self._scores, self._size, self._byte_ids = scores, size, np.array(byte_ids, np.int32)
+        self._longest = LongestPieces(ids)
+        # A character that is no piece counts as one with the id ``size`` + its code.
+        self._texts = {i: piece for piece, i in ids.items()}
+        self._characters = np.arange(size, size + 0x110000)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self._characters[ord(piece)] = i
+        self._lengths = np.ones(size + 0x110000, np.int64)
+        self._shorter = np.full(size + 0x110000, -1)
+        for piece, i in ids.items():
+            self._lengths[i] = len(piece)
+            if len(piece) > 1:
+                shorter = next((ids[piece[:k]] for k in range(len(piece) - 1, 0, -1) if piece[:k] in ids), None)
+                self._shorter[i] = self._characters[ord(piece[0])] if shorter is None else shorter
+        self._pairs, self._apart = NO_PAIRS
         self._known: dict[str, bytes] = {}
         tokens = [b""] * size
         for piece, i in ids.items():
@@ -80,8 +128,6 @@ class PieceCoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has; NULL and empty texts have none."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
         texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
         # Where white space is longer than one space, it may form pieces of its own.
         wide = pc.or_(pc.starts_with(texts, " "), pc.match_substring(texts, "  "))
@@ -90,48 +136,110 @@ class PieceCoder:
         starts = np.cumsum(counts) - counts
         numbers[starts[pc.equal(texts, "").to_numpy(zero_copy_only=False)]] = len(words)
         numbers[starts[rows]] = len(words) + 1 + np.arange(len(rows))
-        whole = (WORD.findall(SPACE + text.as_py().replace(" ", SPACE)) for text in texts.take(pa.array(rows)))
-        table = Ragged([*(self._word(SPACE + word) for word in words), b"",
-                        *(b"".join(map(self._word, parts)) for parts in whole)], np.int32)
+        whole = [WORD.findall(SPACE + text.as_py().replace(" ", SPACE)) for text in texts.take(pa.array(rows))]
+        known = self._learn([SPACE + word for word in words], set().union(*whole))
+        table = Ragged([*(known[SPACE + word] for word in words), b"",
+                        *(b"".join(map(known.__getitem__, parts)) for parts in whole)], np.int32)
         return table.join(numbers), sums_by_text(table.lengths[numbers], counts)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of one text's ids, without the space that encoding puts in front."""
         return self.tokens.join(ids)[1:].tobytes()
 
-    def _word(self, word: str) -> bytes:
-        ids = self._known.get(word)
-        if ids is None:
-            ids = self._encode_word(word)
-            if len(word) <= REMEMBERED_CHARS:
-                self._known[word] = ids
-        return ids
-
-    def _encode_word(self, word: str) -> bytes:
-        longest = array("i", [1]) * len(word)
-        for end, length in self._automaton.iter(word):
-            longest[end - length + 1] = length  # matches come by their end, so the last one is the longest
-        failed = bytearray(len(word) // 8 + 1)
-        pieces, before, at = [], "", 0
-        piece = word[:longest[0]]
+    def _learn(self, *groups: Iterable[str]) -> dict[str, bytes]:
+        """The ids of at least the given words; short ones are remembered for the next batch."""
+        if len(self._known) > REMEMBERED:
+            self._known = {}
+        if len(self._pairs) > REMEMBERED_PAIRS:
+            self._pairs, self._apart = NO_PAIRS
+        new = list({word for group in groups for word in group if word not in self._known})
+        long = {word: self._encode_long(word) for word in new if len(word) > REMEMBERED_CHARS}
+        new = [word for word in new if len(word) <= REMEMBERED_CHARS]
+        self._known.update(zip(new, self._encode_words(new), strict=True))
+        return self._known | long if long else self._known
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Walk through all words at once, in each step one piece onwards, one piece back or to a shorter piece."""
+        ends = np.cumsum([len(word) for word in words], dtype=np.int64)
+        start, stop = np.append(0, ends[:-1])[:len(ends)], ends
+        longest = self._longest_pieces("".join(words), start, stop)
+        chosen = np.full(len(longest), -1)  # the piece that ends with each character
+        failed = np.zeros(len(longest), bool)
+        at, before, piece = start, np.full(len(words), -1), longest[start]
+        while len(at):
+            end = at + self._lengths[piece]
+            fits = ~failed[end - 1]
+            fits[fits] = self._stay_apart(before[fits], piece[fits])
+            chosen[end[fits] - 1] = piece[fits]
+            shorter = self._shorter[piece]
+            back = np.flatnonzero(~fits & (shorter < 0))
+            before, at = np.where(fits, piece, before), np.where(fits, end, at)
+            piece = np.where(fits, longest[np.minimum(at, len(longest) - 1)], shorter)
+            if len(back):
+                last = at[back] - 1
+                piece[back], chosen[last], failed[last] = chosen[last], -1, True
+                at[back] -= self._lengths[piece[back]]
+                before[back] = np.where(at[back] > start[back], chosen[at[back] - 1], -1)
+            left = at < stop
+            if not left.all():
+                at, before, piece, start, stop = (x[left] for x in (at, before, piece, start, stop))
+        ends = np.append(0, np.cumsum(chosen >= 0))[np.append(0, ends)]
+        return self._with_bytes(chosen[chosen >= 0], ends)
+
+    def _encode_long(self, word: str) -> bytes:
+        """The same walk through one long word."""
+        starts = np.arange(0, len(word), REMEMBERED_CHARS)
+        # A piece may go on into the next part, which puts its own longest pieces right as it is read later.
+        longest = self._longest_pieces(word, starts, np.minimum(starts + REMEMBERED_CHARS + self._lengths.max(), len(word))).tolist()
+        apart = lru_cache(REMEMBERED_PAIRS)(self._merge_apart)
+        chosen, failed, before, at, piece = [], bytearray(len(word) + 1), -1, 0, longest[0]
         while at < len(word):
-            end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self._stay_apart(before, piece):
-                pieces.append(piece)
+            end = at + int(self._lengths[piece])
+            if not failed[end] and apart(before, piece):
+                chosen.append(piece)
                 before, at = piece, end
-                piece = word[at:at + longest[at]] if at < len(word) else ""
-            elif len(piece) > 1:
-                piece = self._shorter[piece]
+                piece = longest[at] if at < len(word) else -1
+            elif self._shorter[piece] >= 0:
+                piece = int(self._shorter[piece])
             else:
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = pieces.pop()
-                at -= len(piece)
-                before = pieces[-1] if pieces else ""
-        ids = array("i")
-        for piece in pieces:
-            own = self._ids.get(piece)
-            ids.extend((self._byte_ids[b] for b in piece.encode()) if own is None else (own,))
-        return ids.tobytes()
+                failed[at] = True
+                piece = chosen.pop()
+                at -= int(self._lengths[piece])
+                before = chosen[-1] if chosen else -1
+        return self._with_bytes(np.array(chosen), np.array([0, len(chosen)]))[0]
+
+    def _longest_pieces(self, text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        longest = self._longest.find(codes, starts, stops)
+        return np.where(longest < 0, self._characters[codes], longest)
+
+    def _with_bytes(self, pieces: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The ids of each word, with bytes for the characters that are no piece."""
+        other = pieces >= self._size
+        codes = pieces[other] - self._size
+        sizes = np.ones(len(pieces), np.int64)
+        sizes[other] += (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+        ids = np.repeat(pieces, sizes).astype(np.int32)
+        ids[np.repeat(other, sizes)] = self._byte_ids[np.frombuffer("".join(map(chr, codes)).encode(), np.uint8)]
+        data, ends = ids.tobytes(), (np.append(0, np.cumsum(sizes))[ends] * 4).tolist()
+        return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether pieces remain the same when the text of both is merged anew; ``left`` is -1 at the start."""
+        pairs = (left + 1) << 32 | right
+        at = np.searchsorted(self._pairs, pairs)
+        new = self._pairs[at] != pairs
+        if new.any():
+            missing = np.unique(pairs[new])
+            apart = [self._merge_apart((pair >> 32) - 1, pair & 0xFFFFFFFF) for pair in missing.tolist()]
+            places = np.searchsorted(self._pairs, missing)
+            self._pairs, self._apart = np.insert(self._pairs, places, missing), np.insert(self._apart, places, apart)
+            at = np.searchsorted(self._pairs, pairs)
+        return self._apart[at]
+
+    def _merge_apart(self, left: int, right: int) -> bool:
+        texts = [self._texts.get(i) or chr(i - self._size) for i in (left, right) if i >= 0]
+        return self._merge("".join(texts)) == texts
 
     def _merge(self, text: str) -> list[str]:
         """Merge the characters of a short text: always the best-scored pair, the leftmost of equals."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +14,8 @@ _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
 _GAP = np.zeros(256, bool)
 _GAP[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C13
-_POWERS: dict[str, np.ndarray] = {}
+#: Bytes hashed at a time, which bounds the memory for long texts.
+_BLOCK = 1 << 20
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,14 +28,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_POWERS.get("up", ())) < n:
-        size = 1 << n.bit_length()
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS["up"], _POWERS["down"]
+@lru_cache(maxsize=2)
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(_BLOCK, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,22 +42,43 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def word_places(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end; ``gap`` tells for every byte whether it separates words."""
+    inside = ~gap[data]
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    starts = np.flatnonzero(inside & (border[:-1] | np.append(True, ~inside[:-1])[:len(data)]))
+    ends = np.flatnonzero(inside & (border[1:] | np.append(~inside[1:], True)[:len(data)])) + 1
+    return starts, ends
+
+
+def hash_places(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ``data[start:end]`` for ascending places that don't overlap; A-Z count as a-z."""
+    hashes, k = np.zeros(len(starts), np.uint64), 0
+    up, down = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+    while k < len(starts):
+        first = starts[k]
+        stop = int(np.searchsorted(ends, first + _BLOCK, side="right"))
+        if stop == k:  # longer than a block
+            for at in range(first, ends[k], _BLOCK):
+                part = data[at:min(at + _BLOCK, ends[k])]
+                hashes[k:k + 1] = mix(hashes[k:k + 1]) + (_BYTE_VALUES[part] * up[:len(part)]).sum(dtype=np.uint64)
+            k += 1
+            continue
+        part = data[first:ends[stop - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * up[:len(part)], out=sums[1:])
+        at = starts[k:stop] - first
+        hashes[k:stop] = (sums[ends[k:stop] - first] - sums[at]) * down[at]
+        k = stop
+    return mix(hashes)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and how many words each text has.
 
     Words are what ASCII white space separates; A-Z are lower-cased.
     """
     data, offsets = text_bytes(texts)
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    up, down = _powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
-    inside = ~_GAP[data]
-    border = np.zeros(n + 1, bool)
-    border[offsets] = True
-    starts = np.flatnonzero(inside & (border[:n] | np.append(True, ~inside[:-1])))
-    ends = np.flatnonzero(inside & (border[1:] | np.append(~inside[1:], True))) + 1
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    starts, ends = word_places(data, offsets)
+    return hash_places(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
