@@ -32,7 +32,7 @@ NO_RANK = np.int64(1) << 40
 #: Longer pieces (runs of one symbol, texts without white space) are merged with a heap instead of a matrix.
 MATRIX_BYTES = 128
 #: Pieces, and words with what clings to them, that a worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class PairRanks:

@@ -33,7 +33,7 @@ SPACE = "▁"
 #: White space before a word belongs to it.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words that a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 64
+REMEMBERED, REMEMBERED_CHARS = 200_000, 64
 #: Pairs of adjacent pieces whose check a worker remembers.
 REMEMBERED_PAIRS = 1 << 20
 #: Checked pairs in order and their results; the last entry only ends the table.

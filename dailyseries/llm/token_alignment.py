@@ -32,7 +32,7 @@ from .piece_bpe import PieceCoder
 
 #: At most so many pairs of ids are sent to every worker.
 FREQUENT_PAIRS = 1_000_000
-PORTION = 1 << 22
+PORTION = 1 << 20
 #: Tokens whose ids are written out at a time, which bounds the memory for long texts.
 WRITTEN = 1 << 18
 
