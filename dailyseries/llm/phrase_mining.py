@@ -28,8 +28,10 @@ from .word_hashes import hash_places, mix, text_bytes, word_places
 MOST_WORDS = 5
 #: Share of the texts that proposes phrases, and how far below its expected count a phrase is still proposed.
 SAMPLED, LENIENCE = 0.05, 0.4
-#: The table of proposals has 2 ** TABLE_BITS bits (16 MB).
-TABLE_BITS = 27
+#: The table of proposals has 2 ** TABLE_BITS bits (4 MB).
+TABLE_BITS = 25
+#: Bytes of text that are hashed together.
+PORTION = 1 << 22
 #: Phrases that a task remembers to have written out; beyond that it may write some again.
 REMEMBERED = 1_000_000
 
@@ -90,9 +92,9 @@ class Phrases:
 
 
 def _count(batches: Iterable[pa.RecordBatch], shared: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that the newest proposals admit and the ones before them did not."""
+    """Counts of the phrases that the newest proposals admit and the ones before them did not; of all without any."""
     newest, before = shared.value if shared else (None, None)
-    for batch in portions(batches, "text"):
+    for batch in portions(batches, "text", PORTION):
         phrases = Phrases(batch)
         for k, (hashes, whole) in enumerate(zip(phrases.hashes, phrases.whole, strict=True)):
             if k > 1 and newest:
@@ -107,7 +109,7 @@ def _count(batches: Iterable[pa.RecordBatch], shared: Broadcast | None) -> Itera
 def _describe(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """The text and the parts of frequent phrases of two and more words, most of them once per task."""
     frequent, seen = shared.value, np.zeros(0, np.uint64)
-    for batch in portions(batches, "text"):
+    for batch in portions(batches, "text", PORTION):
         phrases = Phrases(batch)
         for k in range(2, MOST_WORDS + 1):
             places = np.flatnonzero(phrases.whole[k] & frequent.hold(phrases.hashes[k]))
@@ -131,14 +133,15 @@ def count_phrases(texts: DataFrame, least: int, folder: str) -> DataFrame:
     """Exact counts ``words, phrase, n`` of at least all phrases in ``language, text`` that occur ``least`` times."""
     spark = texts.sparkSession
 
-    def counted(frame: DataFrame, newest: Proposals | None = None, before: Proposals | None = None) -> DataFrame:
-        shared = spark.sparkContext.broadcast((newest, before)) if newest else None
+    def counted(frame: DataFrame, shared: Broadcast | None) -> DataFrame:
         return map_batches(frame, lambda batches: _count(batches, shared), COUNTED).groupBy("words", "phrase").agg(F.sum("n").alias("n"))
 
-    sample = counted(texts.sample(SAMPLED, seed=1)).where(F.col("n") >= max(2, least * SAMPLED * LENIENCE))
+    sample = counted(texts.sample(SAMPLED, seed=1), None).where(F.col("n") >= max(2, least * SAMPLED * LENIENCE))
     before, newest, passes = None, Proposals.of(sample), 0
     while before is None or (newest.bits != before.bits).any():
-        counted(texts, newest, before).write.parquet(f"{folder}/counts/pass={passes}")
+        shared = spark.sparkContext.broadcast((newest, before))
+        counted(texts, shared).write.parquet(f"{folder}/counts/pass={passes}")
+        shared.destroy()
         counts = spark.read.schema(f"{COUNTED}, pass int").parquet(f"{folder}/counts").drop("pass")
         shorter = counts.where((F.col("n") >= least) & F.col("words").between(1, MOST_WORDS - 1))
         before, newest, passes = newest, Proposals(newest.bits | Proposals.of(shorter).bits), passes + 1
