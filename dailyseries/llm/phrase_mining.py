@@ -163,7 +163,7 @@ def collocations(documents: DataFrame, folder: str, least: int = 100, top: int =
     counts = count_phrases(texts.drop("lang"), least, folder)
     frequent = counts.where(F.col("n") >= least)
     shared = spark.sparkContext.broadcast(Proposals.of(frequent.where("words > 1")))
-    map_batches(texts.drop("lang"), lambda batches: _describe(batches, shared), DESCRIBED) \
+    map_batches(texts.drop("lang"), lambda batches: _describe(batches, shared), DESCRIBED).distinct() \
         .join(frequent.select("phrase", F.col("n").alias("a")), "phrase").dropDuplicates(["phrase"]).write.parquet(f"{folder}/phrases")
     phrases = spark.read.schema(f"{DESCRIBED}, a long").parquet(f"{folder}/phrases")
     named = lambda phrase, n: counts.select(F.col("phrase").alias(phrase), F.col("n").alias(n))
