@@ -59,6 +59,13 @@ class Ragged:
         self._starts = np.cumsum(self.lengths) - self.lengths
         self._values = np.frombuffer(b"".join(arrays), dtype)
 
+    @staticmethod
+    def of(values: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """The arrays that lie one after another in ``values``."""
+        ragged = Ragged([], values.dtype)
+        ragged.lengths, ragged._starts, ragged._values = lengths, np.cumsum(lengths) - lengths, values
+        return ragged
+
     def join(self, numbers: np.ndarray) -> np.ndarray:
         lengths = self.lengths[numbers]
         shift = self._starts[numbers] - (np.cumsum(lengths) - lengths)

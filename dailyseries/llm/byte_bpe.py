@@ -117,6 +117,10 @@ class BytePairCoder:
     def decode(self, ids: np.ndarray) -> bytes:
         return self.tokens.join(ids).tobytes()
 
+    def forget(self) -> None:
+        """Free the memory for words that were met before."""
+        self._words, self._pieces = {}, {}
+
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         pieces = [self._split.findall(part) for part in parts]
         if len(self._pieces) > REMEMBERED:

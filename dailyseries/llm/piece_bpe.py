@@ -146,6 +146,10 @@ class PieceCoder:
         """The UTF-8 text of one text's ids, without the space that encoding puts in front."""
         return self.tokens.join(ids)[1:].tobytes()
 
+    def forget(self) -> None:
+        """Free the memory for words that were met before."""
+        self._known = {}
+
     def _learn(self, *groups: Iterable[str]) -> dict[str, bytes]:
         """The ids of at least the given words; short ones are remembered for the next batch."""
         if len(self._known) > REMEMBERED:

@@ -26,15 +26,15 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import Ragged, list_array, map_batches, portions, scratch_folder, sums_by_text
+from .batches import Ragged, list_array, map_batches, portions, scratch_folder, split_words, sums_by_text
 from .byte_bpe import BytePairCoder
 from .piece_bpe import PieceCoder
 
 #: At most so many pairs of ids are sent to every worker.
 FREQUENT_PAIRS = 1_000_000
-PORTION = 1 << 20
-#: Tokens whose ids are written out at a time, which bounds the memory for long texts.
-WRITTEN = 1 << 18
+PORTION = 1 << 21
+#: Words whose groups are written out at a time, which bounds the memory for long texts.
+WRITTEN = 1 << 16
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "a_ids array<int>, b_ids array<int>")
@@ -42,6 +42,7 @@ RATED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long
          "n_best long, count_sum long, others array<long>")
 
 
+@lru_cache(maxsize=1)
 def byte_level_coder(path: str) -> BytePairCoder:
     """The coder of a JSON tokenizer file with a byte-level vocabulary, without its special tokens."""
     with open(path, encoding="utf-8") as file:
@@ -66,11 +67,6 @@ class Aligner:
         #: Every id as text before another id of its group, as the last A of a group, and as the last B.
         self._written = Ragged([b"%d%c" % (i, c) for c in b",|;" for i in range(self._vocabulary)])
 
-    @staticmethod
-    @lru_cache(maxsize=1)
-    def from_files(byte_level_path: str, piece_path: str) -> Aligner:
-        return Aligner(byte_level_coder(byte_level_path), PieceCoder.from_file(piece_path))
-
     def tokenize(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         """The A and B ids of every text with a space before it.
 
@@ -91,22 +87,39 @@ class Aligner:
         return pa.table({"end": pc.cumulative_sum(pc.take(sizes, flat)), side: flat})
 
     def align(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        a_ids, b_ids = self.tokenize(batch["text"])
+        """Align every distinct word once, since both vocabularies start anew there, and join the words of each text."""
+        texts = pc.fill_null(batch["text"], "")
+        # White space at a border or longer than one space may form tokens of its own: such a text counts as one word.
+        whole = pc.or_(pc.match_substring(texts, "  "), pc.or_(pc.starts_with(texts, " "), pc.ends_with(texts, " ")))
+        numbers, counts, words = split_words(pc.if_else(whole, "", texts))
+        rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        numbers[(np.cumsum(counts) - counts)[rows]] = len(words) + np.arange(len(rows))
+        sizes, written, links = self._align_words(pa.concat_arrays([pa.array(words, pa.string()), texts.take(pa.array(rows))]))
+        # Without tokens for one of its words, a text has none at all.
+        lost = sums_by_text((sizes[0] == 0)[numbers].astype(np.int64), counts) > 0
+        numbers, counts = numbers[~np.repeat(lost, counts)], np.where(lost, 0, counts)
+        n_a, n_b, n_groups, n_links = (pa.array(sums_by_text(size[numbers], counts)) for size in sizes)
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], n_a, n_b, n_groups, n_links, pa.array(self._digests(written, numbers, counts), pa.string()),
+             *(list_array(ids.join(numbers), n_links.to_numpy()) for ids in links)],
+            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "a_ids", "b_ids"])
+
+    def _align_words(self, words: pa.Array) -> tuple[list[np.ndarray], Ragged, list[Ragged]]:
+        """Per word the numbers of A and B tokens, groups and links, its groups as text, and the ids of its links."""
+        a_ids, b_ids = self.tokenize(words)
         a, b = self.ends(a_ids, self._a_sizes, "a"), self.ends(b_ids, self._b_sizes, "b")
         joined = a.join(b, "end", join_type="full outer", use_threads=False).sort_by("end")
         a_ends, b_ends = (joined[side].is_valid().to_numpy() for side in "ab")
         closes = a_ends & b_ends
-        links = [pc.fill_null_backward(joined[side]).to_numpy() for side in "ab"]
         n_a, n_b = (pc.list_value_length(ids).to_numpy().astype(np.int64) for ids in (a_ids, b_ids))
-        # A document's links end with its last A token, which is the last of a group.
+        # A word's links end with its last A token, which is the last of a group.
         stops = np.append(0, np.flatnonzero(a_ends) + 1)[np.cumsum(n_a)]
         n_links = np.diff(stops, prepend=0)
         n_groups = np.diff(np.append(0, np.cumsum(closes))[stops], prepend=0)
-        written = self._in_groups(joined, a_ends, b_ends, closes)
-        return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *map(pa.array, (n_a, n_b, n_groups, n_links)),
-             pa.array(self._digests(written, n_a + n_b), pa.string()), *(list_array(x, n_links) for x in links)],
-            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "a_ids", "b_ids"])
+        tokens = self._in_groups(joined, a_ends, b_ends, closes)
+        sizes = sums_by_text(self._written.lengths[tokens], n_a + n_b)
+        return ([n_a, n_b, n_groups, n_links], Ragged.of(self._written.join(tokens), sizes),
+                [Ragged.of(pc.fill_null_backward(joined[side]).to_numpy(), n_links) for side in "ab"])
 
     def _in_groups(self, joined: pa.Table, a_ends: np.ndarray, b_ends: np.ndarray, closes: np.ndarray) -> np.ndarray:
         """Entries of ``_written`` for all tokens: group by group, A before B."""
@@ -119,21 +132,24 @@ class Aligner:
             out[places] = joined[side].drop_null().to_numpy() + np.where(closes[ends], last * self._vocabulary, 0)
         return out
 
-    def _digests(self, written: np.ndarray, counts: np.ndarray) -> Iterator[str]:
+    def _digests(self, written: Ragged, numbers: np.ndarray, counts: np.ndarray) -> Iterator[str]:
         start = 0
         for n in counts.tolist():
             digest, stop = hashlib.sha256(), start + n
             for k in range(start, stop, WRITTEN):
-                part = self._written.join(written[k:min(k + WRITTEN, stop)])
+                part = written.join(numbers[k:min(k + WRITTEN, stop)])
                 digest.update((part[:-1] if k + WRITTEN >= stop else part).tobytes())
             yield digest.hexdigest() if n else ""
             start = stop
 
 
-def _align(batches: Iterable[pa.RecordBatch], *paths: str) -> Iterator[pa.RecordBatch]:
-    aligner = Aligner.from_files(*paths)
+def _align(batches: Iterable[pa.RecordBatch], byte_level_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
+    a, b = byte_level_coder(byte_level_path), PieceCoder.from_file(piece_path)
+    aligner = Aligner(a, b)
     for batch in portions(batches, "text", PORTION):
         yield aligner.align(batch)
+    a.forget()  # the stages that follow need the memory
+    b.forget()
 
 
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
