@@ -16,11 +16,14 @@ from ..operators.replay import apply_reports
 from ..operators.reports import monthly_report, rolling_backtest
 from ..operators.upsert import append_stamped, delete_matching, replace_by_key
 from ..sources import payloads as PL
+from ..sources.http import Transport, fetch_payloads, urllib_transport
+from ..sources.registry import parse_registry
+from ..sources.requests import request_plan, request_url
 from ..store import Warehouse, new_workspace
 from . import settings as S
 from . import sqltext
 from .feed import quarantined
-from .inputs import current_raw, table
+from .inputs import current_raw, table, utc_now
 
 RAW_KEY = ["location_name", "date"]
 RAW_COLS = [f.name for f in schemas.RAW_DAILY.fields]
@@ -54,7 +57,8 @@ def upsert_day(spark: SparkSession, tables_dir: str, *, day: dt.date = S.INGEST_
     new table, never a mix.
     """
     wh = _wh(spark, tables_dir, "upsert", warehouse)
-    batch = day_batch(wh.read("fetch_log"), day)
+    staged = stage_batch(wh, PL.latest_of_day(wh.read("fetch_log"), day))
+    batch = staged.where("reason IS NULL").select(*[c for c in RAW_COLS if c != "ingested_at"])
     new = replace_by_key(current_rows(wh.read("raw_daily")), batch, RAW_KEY, "ingested_at", run_ts)
     return wh.replace("raw_daily", new)
 
@@ -84,22 +88,55 @@ def append_day(spark: SparkSession, tables_dir: str, *, day: dt.date = S.INGEST_
     return wh.append("raw_daily", stamped)
 
 
-def ingest_job(wh: Warehouse, day: dt.date, run_ts: dt.datetime) -> tuple[bool, DataFrame]:
-    """The daily ingest: all of the day's chosen responses, or nothing.
+def stage_batch(wh: Warehouse, responses: DataFrame) -> DataFrame:
+    """Store the typed rows of a batch of responses; checks, delete and insert all read this table."""
+    return wh.replace("staged_batch", PL.staged_rows(responses))
+
+
+def load_staged(wh: Warehouse, staged: DataFrame, run_ts: dt.datetime) -> tuple[bool, DataFrame]:
+    """Replace raw rows by key with a staged batch, all or nothing.  Returns ``(loaded, raw)``.
 
-    Returns ``(loaded, raw)``.  One invalid response in the batch rejects the
-    whole run and leaves the raw table as it was.
+    One response that cannot be loaded, or a NULL or repeated key, rejects the batch and leaves the raw table as
+    it was.  An empty batch is loaded without a change.
     """
-    log = wh.read("fetch_log")
-    chosen = PL.fetch_day_batches(log, day)
     current = current_rows(wh.read("raw_daily"))
-    if chosen.where(~F.col("valid")).limit(1).count():
-        return False, current
-    batch = day_batch(log, day, valid_only=False)
-    if Q.key_violations(batch, RAW_KEY).limit(1).count():
+    faults = staged.agg(F.count("*"), F.count("reason")).first()
+    if not faults[0]:
+        return True, current
+    if faults[1] or Q.key_violations(staged, RAW_KEY).limit(1).count():
         return False, current
-    new = replace_by_key(current, batch, RAW_KEY, "ingested_at", run_ts, check_keys=False)
-    return True, wh.replace("raw_daily", new)
+    batch = staged.select(*[c for c in RAW_COLS if c != "ingested_at"])
+    return True, wh.replace("raw_daily", replace_by_key(current, batch, RAW_KEY, "ingested_at", run_ts, check_keys=False))
+
+
+def ingest_job(wh: Warehouse, day: dt.date, run_ts: dt.datetime) -> tuple[bool, DataFrame]:
+    """The daily ingest from the response log: all of the day's chosen responses, or nothing."""
+    return load_staged(wh, stage_batch(wh, PL.latest_of_day(wh.read("fetch_log"), day)), run_ts)
+
+
+def live_ingest_job(wh: Warehouse, run_ts: dt.datetime, *, base_url: str, history_days: int = S.HISTORY_DAYS,
+                    transport: Transport = urllib_transport, parallelism: int = 16) -> tuple[bool, DataFrame]:
+    """The daily ingest from the weather API.  Returns ``(loaded, raw)``.
+
+    Requests every listed location with usable coordinates for the days up to that of ``run_ts``.  All responses are
+    appended to the response log first, errors too, in one job that makes each call; the rest reads them from there.
+    A registry without usable locations changes nothing.
+    """
+    plan = request_plan(parse_registry(wh.read("site_registry")), base_url=base_url, as_of=run_ts.date(), history_days=history_days)
+    if plan.isEmpty():
+        return False, current_rows(wh.read("raw_daily"))
+    last_id = wh.read("fetch_log").agg(F.coalesce(F.max("payload_id"), F.lit(0))).first()[0]
+    wh.append("fetch_log", fetch_payloads(request_url(plan), transport, parallelism=parallelism)
+              .withColumn("payload_id", F.monotonically_increasing_id() + last_id + 1).withColumn("received_at", F.col("fetched_at")))
+    return load_staged(wh, stage_batch(wh, wh.newest_part("fetch_log")), run_ts)
+
+
+def live_ingest(spark: SparkSession, tables_dir: str, *, base_url: str, run_ts: dt.datetime | None = None,
+                history_days: int = S.HISTORY_DAYS, transport: Transport = urllib_transport,
+                warehouse: Warehouse | None = None) -> DataFrame:
+    """The raw table after loading every listed location from the API at ``base_url``; the run's time is now unless given."""
+    return live_ingest_job(_wh(spark, tables_dir, "live-ingest", warehouse), run_ts or utc_now(), base_url=base_url,
+                           history_days=history_days, transport=transport)[1]
 
 
 def ingest_daily_run(spark: SparkSession, tables_dir: str, *, day: dt.date = S.INGEST_DAY,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.raw import current_rows
@@ -9,6 +11,11 @@ from ..sources.registry import registry_names
 from ..sources.tables import read_table
 
 
+def utc_now() -> dt.datetime:
+    """The time of a run, taken once at its start and passed to every step: UTC, without a time zone, in whole seconds."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 

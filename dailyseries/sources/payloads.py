@@ -104,18 +104,43 @@ def flatten(log: DataFrame, *, dedupe: bool = True) -> DataFrame:
     it, since copies are identical.
     """
     valid = classify(log).where(F.col("valid") & F.col("daily.time").isNotNull())
-    valid = valid.select(
-        "payload_id", "location_name", "fetched_at",
-        url_param("request_url", "latitude").try_cast("double").alias("latitude"),
-        url_param("request_url", "longitude").try_cast("double").alias("longitude"),
-        "daily",
-    )
+    valid = valid.select("payload_id", "location_name", "fetched_at", *_coordinates(), "daily")
     if dedupe:
         valid = valid.dropDuplicates(["payload_id"])
-    exploded = valid.select(
-        "payload_id", "location_name", "fetched_at", "latitude", "longitude", "daily",
-        F.posexplode("daily.time").alias("pos", "_date_text"),
-    )
+    return _daily_rows(valid.select("*", F.posexplode("daily.time").alias("pos", "_date_text")))
+
+
+def staged_rows(responses: DataFrame) -> DataFrame:
+    """The daily rows of a batch of responses, and one row with its ``reason`` for each that cannot be loaded.
+
+    Everything a load asks of the batch is in these typed rows, so bodies are parsed once however many steps
+    follow.  ``responses`` holds no redelivered copies.
+    """
+    checked = classify(responses).select(
+        "payload_id", "location_name", "fetched_at", *_coordinates(), "daily", "reason",
+        F.posexplode_outer(F.when(F.col("valid"), F.col("daily.time"))).alias("pos", "_date_text"))
+    return _daily_rows(checked.where("pos IS NOT NULL OR reason IS NOT NULL"), "reason")
+
+
+def latest_of_day(log: DataFrame, day: dt.date) -> DataFrame:
+    """The responses that the daily run on ``day`` loads: each location's latest one of that day, valid or not.
+
+    Of responses fetched at the same time, the larger ``payload_id`` counts; redelivered copies count once.  Bodies
+    are not read to choose, and the bound on the day reaches the Parquet scan.
+    """
+    start = dt.datetime.combine(day, dt.time())
+    fetched = log.where((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz"))
+                        & (F.col("fetched_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    latest = fetched.groupBy("location_name").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_latest"))
+    return fetched.join(latest.select("_latest.payload_id"), "payload_id", "left_semi").dropDuplicates(["payload_id"])
+
+
+def _coordinates() -> list[Column]:
+    return [url_param("request_url", name).try_cast("double").alias(name) for name in ("latitude", "longitude")]
+
+
+def _daily_rows(exploded: DataFrame, *more: str) -> DataFrame:
+    """One row per date of ``daily``, with each metric's element at the same position ``pos``."""
     return exploded.select(
         "payload_id",
         F.col("pos").cast("int").alias("pos"),
@@ -126,6 +151,7 @@ def flatten(log: DataFrame, *, dedupe: bool = True) -> DataFrame:
         F.to_date("_date_text", "yyyy-MM-dd").alias("date"),
         *[F.get(F.col(f"daily.{m}"), F.col("pos")).alias(c)
           for m, c in schemas.METRIC_COLUMNS.items()],
+        *more,
     )
 
 

@@ -154,6 +154,10 @@ class Warehouse:
             self._next_dir(name, ".append"))
         return self.read(name)
 
+    def newest_part(self, name: str) -> DataFrame:
+        """Only the rows that the last committed write of ``name`` added."""
+        return self.spark.read.schema(self._schema(name)).parquet(f"{self._table_dir(name)}/{self._committed(name)[-1][1]}")
+
     def publish_view(self, name: str) -> DataFrame:
         """Expose the newest version of ``name`` as a temporary view of that name."""
         df = self.read(name)
