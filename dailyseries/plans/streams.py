@@ -11,6 +11,7 @@ from . import sqltext
 
 # Progress of a resumable replay: the end of each applied fetch-time chunk.
 PROGRESS = T.StructType([T.StructField("chunk_end", T.TimestampNTZType())])
+SEEN = T.StructType([T.StructField("payload_id", T.LongType())])
 
 
 def _wh(spark: SparkSession, tables_dir: str, label: str, warehouse: Warehouse | None) -> Warehouse:
@@ -39,7 +40,8 @@ def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | N
     records the chunk's end in a progress table.  A stop between the two
     steps only means the chunk is applied again on resume, which changes
     nothing, since the latest version of each key wins.  The quarantine
-    gains each invalid payload id once.  ``max_chunks`` bounds how much one
+    gains each invalid payload id once.  The ids of applied payloads are kept, so a response that is added after a
+    stop counts even if its time of arrival lies in a chunk that was finished before.  ``max_chunks`` bounds how much one
     call does (a catch-up window); the final table is the same however the
     work is split.
     """
@@ -53,6 +55,14 @@ def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | N
     wh.schemas["raw_daily_applied"] = SF.APPLIED
     wh.schemas["payload_quarantine"] = SF.QUARANTINE
     wh.schemas["replay_progress"] = PROGRESS
+    wh.schemas["replay_seen"] = SEEN
+
+    def apply(chunk: DataFrame) -> None:
+        wh.append("payload_quarantine", SF._new_quarantine(wh, chunk))
+        wh.replace("raw_daily_applied",
+                   SF.apply_versioned(wh.read("raw_daily_applied"), PL.flatten(chunk, dedupe=False)))
+        wh.append("replay_seen", chunk.select("payload_id").distinct())
+
     log = wh.read("fetch_log")
     bounds = log.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     if wh.version("raw_daily_applied") == 0:
@@ -60,6 +70,10 @@ def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | N
     if bounds["lo"] is None:
         return wh.read("raw_daily_applied").select(*SF.RAW_COLS)
     done = wh.read("replay_progress").agg(F.max("chunk_end").alias("e")).first()["e"]
+    if done:
+        added = log.where(F.col("received_at") <= F.lit(done).cast("timestamp_ntz")).join(wh.read("replay_seen"), "payload_id", "left_anti")
+        if not added.isEmpty():
+            apply(added)
     start = done or bounds["lo"] - dt.timedelta(microseconds=1)
     n = 0
     while start < bounds["hi"] and (max_chunks is None or n < max_chunks):
@@ -67,9 +81,7 @@ def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | N
         end = min(start + dt.timedelta(days=chunk_days), bounds["hi"])
         chunk = log.where((F.col("received_at") > F.lit(start).cast("timestamp_ntz"))
                           & (F.col("received_at") <= F.lit(end).cast("timestamp_ntz")))
-        wh.append("payload_quarantine", SF._new_quarantine(wh, chunk))
-        wh.replace("raw_daily_applied",
-                   SF.apply_versioned(wh.read("raw_daily_applied"), PL.flatten(chunk, dedupe=False)))
+        apply(chunk)
         wh.append("replay_progress", spark.createDataFrame([(end,)], PROGRESS))
         start, n = end, n + 1
     return wh.read("raw_daily_applied").select(*SF.RAW_COLS)

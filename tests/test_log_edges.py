@@ -49,3 +49,6 @@ def test_a_resumed_replay_applies_late_rows_and_an_empty_log_changes_nothing(spa
     late = (GOOD % 20).replace("2025-06-01", "2025-05-31")
     wh.append("fetch_log", log_of(spark, [row(2, late, 4, 6)]))
     assert streams.resumable_replay(wh).count() == 3
+    for payload_id, day, received in ((3, "2025-05-30", 6), (4, "2025-05-29", 3)):  # as late as, and earlier than, the newest one seen
+        wh.append("fetch_log", log_of(spark, [row(payload_id, (GOOD % 20).replace("2025-06-01", day), 2, received)]))
+        assert streams.resumable_replay(wh).count() == payload_id + 1
