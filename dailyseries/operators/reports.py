@@ -48,3 +48,24 @@ def rolling_backtest(actuals: DataFrame, *, history_days: int = 60, horizon_days
         .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs("error")).alias("mae"), F.avg("error").alias("bias"),
              F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
     )
+
+
+def hot_spells(actuals: DataFrame, *, share: int = 90, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` dates in a row that were unusually hot for their location.
+
+    A day is hot when its ``temp_max`` lies above the location's threshold: the smallest of its values that at least
+    ``share`` percent of them do not exceed.  Ranks are compared as whole numbers, so ties and small series are exact.
+    A missing day or a NULL ends a spell.  All windows share the shuffle by location.
+    """
+    location = Window.partitionBy("location_name")
+    not_above = F.count("temp_max").over(location.orderBy("temp_max").rangeBetween(Window.unboundedPreceding, 0))
+    known = actuals.where("temp_max IS NOT NULL").select(
+        "location_name", "date", "temp_max", (100 * not_above >= share * F.count("temp_max").over(location)).alias("high"))
+    hot = known.withColumn("threshold", F.min(F.when(F.col("high"), F.col("temp_max"))).over(location)
+                           ).where("temp_max > threshold")
+    spell = F.date_sub("date", F.row_number().over(location.orderBy("date")))
+    return hot.withColumn("spell", spell).groupBy("location_name", "spell").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("days"),
+        F.first("threshold").alias("threshold"), F.max("temp_max").alias("peak_temp_max"),
+        F.min(F.struct(-F.col("temp_max"), "date"))["date"].alias("peak_date"),
+    ).where(F.col("days") >= min_days).drop("spell")

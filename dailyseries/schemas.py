@@ -125,6 +125,15 @@ TABLES = {
     "forecast_daily": FORECAST_DAILY,
     "forecast_history": FORECAST_HISTORY,
     "final_daily": FINAL_DAILY,
+    "mart_daily": MART_DAILY,
     "quality_results": QUALITY_RESULTS,
     "run_settings": RUN_SETTINGS,
 }
+
+# What an upsert replaces: all stored rows that agree with a written row in these columns.
+KEYS = {
+    "raw_daily": ["location_name", "date"],
+    "forecast_daily": ["location_name", "forecast_date"],
+    "forecast_history": ["location_name", "forecast_date"],
+    "mart_daily": ["location_name", "is_forecast", "observation_date"],
+}

@@ -7,7 +7,8 @@ newest version whose ``_SUCCESS`` marker Spark wrote when the job committed.
 A failed or half-finished write leaves no marker, so readers keep seeing the
 previous complete table.  An append is its own version whose directory name ends
 in ``.append``; reading unions it with the versions below it, so existing
-rows are never rewritten.
+rows are never rewritten.  An upsert (``.upsert``) also holds only its own rows;
+reading hides older rows of the keys it holds.
 
 Tables that were never written fall back to a seed directory of Parquet
 files (``<seed_dir>/<name>.parquet``), read with an explicit schema.
@@ -21,13 +22,17 @@ intermediate data.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import schemas
 
 _VERSION_PREFIX = "version-"
+_PARTIAL = (".append", ".upsert")
+MAX_CHANGES = 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -115,19 +120,35 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The newest complete contents of ``name``."""
-        parts = []
+        layers = []
         for _, d in reversed(self._committed(name)):
-            parts.append(self.spark.read.schema(self._schema(name)).parquet(
-                f"{self._table_dir(name)}/{d}"))
-            if not d.endswith(".append"):
+            layers.insert(0, (self.spark.read.schema(self._schema(name)).parquet(
+                f"{self._table_dir(name)}/{d}"), d.endswith(".upsert")))
+            if not d.endswith(_PARTIAL):
                 break
         else:
-            parts.append(self._seed(name))
-        out = parts[-1]
-        for p in reversed(parts[:-1]):
-            out = out.unionByName(p)
+            layers.insert(0, (self._seed(name), False))
+        if any(upsert for _, upsert in layers):
+            return self._newest_by_key(layers, schemas.KEYS[name])
+        out = layers[0][0]
+        for rows, _ in layers[1:]:
+            out = out.unionByName(rows)
         return out
 
+    @staticmethod
+    def _newest_by_key(layers: list[tuple[DataFrame, bool]], keys: list[str]) -> DataFrame:
+        """All layers, without the rows whose key a later upsert holds.
+
+        Only the keys of the upserts are grouped and joined, so the large first layer is broadcast-joined, not
+        shuffled, while changes are few.  A row with a NULL in its key is never hidden.
+        """
+        numbered = [(rows.withColumn("_layer", F.lit(i)), upsert) for i, (rows, upsert) in enumerate(layers)]
+        every = reduce(DataFrame.unionByName, [rows for rows, _ in numbered])
+        newest = reduce(DataFrame.unionByName, [rows.select(*keys, "_layer") for rows, upsert in numbered if upsert]
+                        ).groupBy(*keys).agg(F.max("_layer").alias("_newest"))
+        return (every.join(newest, keys, "left").where("_newest IS NULL OR _layer >= _newest")
+                .select(*layers[0][0].columns))
+
     def _next_dir(self, name: str, suffix: str = "") -> str:
         existing = self._versions(name)
         v = (existing[-1][0] if existing else 0) + 1
@@ -154,6 +175,19 @@ class Warehouse:
             self._next_dir(name, ".append"))
         return self.read(name)
 
+    def upsert(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace all stored rows of each key that ``df`` holds by those of ``df``, writing ``df`` alone.
+
+        The key is the table's in ``schemas.KEYS``.  Readers see the table before or after, never a mix.  After
+        ``MAX_CHANGES`` partial writes in a row the table is written out whole, so that reads stay cheap.
+        """
+        schema = self._schema(name, df)
+        df.select([f.name for f in schema.fields]).write.mode("errorifexists").parquet(self._next_dir(name, ".upsert"))
+        newest = [d for _, d in self._committed(name)][-MAX_CHANGES:]
+        if len(newest) == MAX_CHANGES and all(d.endswith(_PARTIAL) for d in newest):
+            return self.replace(name, self.read(name))
+        return self.read(name)
+
     def newest_part(self, name: str) -> DataFrame:
         """Only the rows that the last committed write of ``name`` added."""
         return self.spark.read.schema(self._schema(name)).parquet(f"{self._table_dir(name)}/{self._committed(name)[-1][1]}")

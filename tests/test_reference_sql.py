@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from dailyseries.plans import analytics, feed, forecasting, history, ingest, streams
+from dailyseries.plans import actuals, analytics, feed, forecasting, history, ingest, streams
 
 TABLES = ["site_registry", "fetch_log", "raw_daily", "forecast_daily", "forecast_history", "run_settings"]
 
@@ -47,6 +47,9 @@ CASES = [
     (ingest.replayed_mart, ingest.REPLAYED_MART_SQL),
     (ingest.replayed_monthly_report, ingest.REPLAYED_MONTHLY_REPORT_SQL),
     (ingest.replayed_rolling_backtest, ingest.REPLAYED_ROLLING_BACKTEST_SQL),
+    (actuals.location_hot_spells, actuals.LOCATION_HOT_SPELLS_SQL),
+    (actuals.known_values, actuals.KNOWN_VALUES_SQL),
+    (actuals.refreshed_mart_rows, actuals.REFRESHED_MART_ROWS_SQL),
     (streams.stream_ingest, streams.STREAM_INGEST_SQL),
     (streams.stream_health, streams.STREAM_HEALTH_SQL),
 ]
