@@ -14,7 +14,7 @@ from ..operators.mart import daily_mart, final_table, staging_projection
 from ..operators.raw import current_rows
 from ..operators.replay import apply_reports
 from ..operators.reports import monthly_report, rolling_backtest
-from ..operators.upsert import append_stamped, delete_matching, replace_by_key
+from ..operators.upsert import append_stamped, delete_matching, stamped_batch
 from ..sources import payloads as PL
 from ..sources.http import Transport, fetch_payloads, urllib_transport
 from ..sources.registry import parse_registry
@@ -53,14 +53,12 @@ def upsert_day(spark: SparkSession, tables_dir: str, *, day: dt.date = S.INGEST_
                run_ts: dt.datetime = S.INGEST_RUN_TS, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace raw rows by key with the day's valid responses, stamped with the run time.
 
-    The new table is written as a new version, so readers see the old or the
-    new table, never a mix.
+    Only the loaded rows are written; readers see the old or the new table, never a mix.
     """
     wh = _wh(spark, tables_dir, "upsert", warehouse)
     staged = stage_batch(wh, PL.latest_of_day(wh.read("fetch_log"), day))
     batch = staged.where("reason IS NULL").select(*[c for c in RAW_COLS if c != "ingested_at"])
-    new = replace_by_key(current_rows(wh.read("raw_daily")), batch, RAW_KEY, "ingested_at", run_ts)
-    return wh.replace("raw_daily", new)
+    return current_rows(wh.upsert("raw_daily", stamped_batch(batch, RAW_KEY, "ingested_at", run_ts)))
 
 
 def delete_survivors(spark: SparkSession, tables_dir: str, *, day: dt.date = S.INGEST_DAY) -> DataFrame:
@@ -106,7 +104,7 @@ def load_staged(wh: Warehouse, staged: DataFrame, run_ts: dt.datetime) -> tuple[
     if faults[1] or Q.key_violations(staged, RAW_KEY).limit(1).count():
         return False, current
     batch = staged.select(*[c for c in RAW_COLS if c != "ingested_at"])
-    return True, wh.replace("raw_daily", replace_by_key(current, batch, RAW_KEY, "ingested_at", run_ts, check_keys=False))
+    return True, current_rows(wh.upsert("raw_daily", stamped_batch(batch, RAW_KEY, "ingested_at", run_ts, check_keys=False)))
 
 
 def ingest_job(wh: Warehouse, day: dt.date, run_ts: dt.datetime) -> tuple[bool, DataFrame]:
