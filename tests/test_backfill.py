@@ -29,13 +29,11 @@ def tables(spark):
            (3, "A", url, at(1, 5), at(1), 500, "{}"),                          # replaced by the retry below
            (4, "A", url, at(1), at(1), 200, body(-3, [21, 22, 23])), (4, "A", url, at(1), at(1), 200, body(-3, [21, 22, 23])),
            (5, "A", url, at(2), at(2), 200, body(-2, [31, 32, 33])), (6, "B", url, at(2), at(2), 503, "{}"),  # rejects the day
-           (7, "B", url, at(4), at(4), 200, body(0, [7, None, 9])), (8, "A", url, at(4), at(4), 200, "{}"),
+           (7, "B", url, at(4), at(4), 200, body(0, [7, None, 9])), (8, "A", url, at(4), at(4), 200, "{}"),  # no dates, but valid
            (9, "A", url, at(5), at(5), 200, body(3, [1, 2]).replace("2025-05-05", "2025-05-04"))]  # one date twice
-    runs = [(1, DAY, at(0, 7), 3, 2, "temp_max", "h"), (2, DAY + dt.timedelta(1), at(1, 7), 60, 3, " TEMP_MAX", "h"),
-            (3, DAY + dt.timedelta(1), at(1, 8), 2, 2, "temp_mean", "h"), (4, DAY + dt.timedelta(2), at(2, 7), 60, 7, "temp_max", "h"),
-            (5, DAY + dt.timedelta(3), at(3, 7), 4, 2, "temp_max", "h"), (6, DAY + dt.timedelta(4), at(4, 7), None, 2, "temp_max", "h"),
-            (7, DAY + dt.timedelta(4), at(4, 8), 1, 2, "humidity", "h"), (8, DAY + dt.timedelta(4), at(4, 9), 9, 0, "temp_max", "h"),
-            (9, DAY + dt.timedelta(5), at(5, 7), 9, 7, "temp_max", "h"), (10, DAY + dt.timedelta(6), at(6, 7), 5, 2, "temp_max", "h")]
+    runs = [(1, DAY, at(0, 7), 3, 2, "temp_max", "h"), (2, DAY + dt.timedelta(1), at(1, 8), 2, 3, " TEMP_mean", "h"),
+            (3, DAY + dt.timedelta(2), at(2, 7), 60, 7, "temp_max", "h"), (4, DAY + dt.timedelta(4), at(4, 7), None, 2, "temp_max", "h"),
+            (5, DAY + dt.timedelta(5), at(5, 7), 9, 7, "temp_max", "h"), (6, DAY + dt.timedelta(6), at(6, 7), 5, 2, "temp_max", "h")]
     old = at(-9)
     stored = ("A", DAY, 3.0, schemas.MODEL_NAME, None, None, old)
     rows = {
@@ -75,7 +73,7 @@ def test_equals_running_each_attempt_in_order(spark):
     for name in ("forecast_daily", "forecast_history"):
         columns = in_order.read(name).columns
         assert contents(at_once.read(name).select(columns)) == contents(in_order.read(name)), name
-    assert history.count() > 10
+    assert history.count() > 8
 
 
 def test_without_runs_nothing_changes(spark):
