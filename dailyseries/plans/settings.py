@@ -12,6 +12,7 @@ INGEST_DAY = dt.date(2025, 6, 15)
 INGEST_RUN_TS = dt.datetime(2025, 6, 15, 7, 0, 0)
 FIRST_LOAD_DAY = dt.date(2025, 9, 30)
 FIRST_LOAD_TS = dt.datetime(2025, 9, 30, 7, 0, 0)
+TRAINING_END = dt.date(2025, 7, 31)
 REFRESH_DAY = dt.date(2025, 6, 3)
 HISTORY_DAYS = 60
 HORIZON_DAYS = 7
