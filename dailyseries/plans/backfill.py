@@ -21,7 +21,8 @@ def backfill_job(wh: Warehouse) -> DataFrame:
     Gives what running each attempt of ``run_settings`` in order would: ingest the day's responses, all or nothing;
     forecast with the run's own settings; merge; snapshot.  A run whose ingest is rejected does no more, and one with
     unusable settings only ingests.  Intermediate results are stored tables, so each is computed once.  All are derived
-    before the first table changes; then the history, the forecasts and the raw rows are written, in this order.
+    before the first table changes; then the history, the forecasts and the raw rows are written, in this order, so a
+    backfill that stopped before the raw rows can simply run again.
     """
     raw, forecast = current_rows(wh.read("raw_daily")), wh.read("forecast_daily")
     require_unique_keys(forecast, FC_KEY, "forecast_daily")

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from dailyseries import schemas
 from dailyseries.operators.forecast import resolve_metric
 from dailyseries.operators.raw import current_rows
@@ -65,8 +67,17 @@ def contents(df):
     return sorted(tuple(round(v, 9) if isinstance(v, float) else str(v) for v in row) for row in df.collect())
 
 
-def test_equals_running_each_attempt_in_order(spark):
+def test_equals_running_each_attempt_in_order_even_after_a_stop(spark, monkeypatch):
     at_once, in_order = tables(spark), tables(spark)
+    upsert = Warehouse.upsert
+
+    def stops_before_raw(self, name, df):
+        if name == "raw_daily":
+            raise ConnectionError("stopped")
+        return upsert(self, name, df)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Warehouse, "upsert", stops_before_raw)
+        backfill.backfill_job(at_once)
     history = backfill.backfill_job(at_once)
     run_one_by_one(in_order)
     assert contents(current_rows(at_once.read("raw_daily"))) == contents(current_rows(in_order.read("raw_daily")))
