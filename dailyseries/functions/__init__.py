@@ -6,6 +6,7 @@ from .columns import (
     endpoint_url,
     nan_to_null,
     pct_change,
+    report_version,
     shift_days,
     url_param,
     values_differ,
@@ -13,5 +14,5 @@ from .columns import (
 
 __all__ = [
     "date_text", "decimal_text", "endpoint_url", "nan_to_null", "pct_change",
-    "shift_days", "url_param", "values_differ",
+    "report_version", "shift_days", "url_param", "values_differ",
 ]

@@ -16,23 +16,21 @@ from .. import schemas
 KEY = ["location_name", "date"]
 
 
+def latest_by_key(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Per location and day the ``columns`` of the row with the greatest ``version``.
+
+    All of them have a fixed size, so each task folds its rows in a hash table with one entry per key.
+    """
+    return rows.groupBy(*KEY).agg(*[F.max_by(c, "version").alias(c) for c in columns if c not in KEY]).select(*columns)
+
+
 def apply_reports(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """``current`` raw rows overlaid with flattened payload rows, latest report per key.
+    """``current`` raw rows overlaid with the rows of ``sources.payloads.reports``, latest report per key.
 
     One union and one ``groupBy(key)``: existing rows rank below every
-    report, reports rank by ``(fetched_at, payload_id)``.  Redelivered copies
-    are identical and so cannot change the maximum, and partial aggregation
-    folds a heavily reported key map-side before the shuffle.
+    report.  Redelivered copies are identical and so cannot change the result.
     """
     cols = [f.name for f in schemas.RAW_DAILY.fields]
-    rest = [c for c in cols if c not in KEY + ["ingested_at"]]
-    old = current.select(
-        *KEY, F.struct(F.lit(0).alias("_p"), F.lit(None).cast("timestamp_ntz").alias("_at"),
-                       F.lit(None).cast("bigint").alias("_id"), *rest,
-                       F.col("ingested_at")).alias("_r"))
-    new = rows.select(
-        *KEY, F.struct(F.lit(1).alias("_p"), F.col("fetched_at").alias("_at"),
-                       F.col("payload_id").alias("_id"), *rest,
-                       F.col("fetched_at").alias("ingested_at")).alias("_r"))
-    return (old.unionByName(new).groupBy(*KEY).agg(F.max("_r").alias("_r"))
-            .select(*[F.col(c) if c in KEY else F.col(f"_r.{c}").alias(c) for c in cols]))
+    old = current.select(*cols, F.lit(-1).cast("decimal(38,0)").alias("version"))
+    new = rows.where("counts").withColumn("ingested_at", F.col("fetched_at")).select(*cols, "version")
+    return latest_by_key(old.unionByName(new), cols)

@@ -13,7 +13,7 @@ from ..operators.refresh import mart_changes
 from ..operators.replay import apply_reports
 from ..operators.reports import hot_spells
 from ..operators.versions import value_versions
-from ..sources.payloads import flatten
+from ..sources.payloads import flatten, reports
 from ..store import Warehouse, new_workspace
 from . import settings as S
 from . import sqltext
@@ -37,7 +37,7 @@ def refresh_mart_job(wh: Warehouse, responses: DataFrame) -> DataFrame:
     Both tables are upserted: only the loaded and the changed rows are written, and readers see each table before or
     after.  The changed rows are also stored by themselves, as ``mart_changes``.
     """
-    loaded = wh.replace("loaded_rows", apply_reports(wh.read("raw_daily").limit(0), flatten(responses, dedupe=False)))
+    loaded = wh.replace("loaded_rows", apply_reports(wh.read("raw_daily").limit(0), reports(responses)))
     raw = wh.upsert("raw_daily", loaded)
     changes = wh.replace("mart_changes", mart_changes(wh.read("mart_daily"), current_rows(raw), loaded))
     wh.upsert("mart_daily", changes)
