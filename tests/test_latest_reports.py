@@ -6,7 +6,7 @@ import json
 import pytest
 
 from dailyseries import schemas
-from dailyseries.plans import ingest
+from dailyseries.plans import actuals, ingest
 from dailyseries.store import new_workspace
 
 
@@ -45,6 +45,7 @@ def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     ingest._replayed,
     ingest.replayed_quantiles,
     ingest.replayed_forecast_error,
+    actuals.location_hot_spells,
 ])
 def test_reports_on_the_replayed_log_do_not_sort_all_responses(spark, tables, report):
     spark.createDataFrame([], schemas.FORECAST_DAILY).write.parquet(f"{tables}/forecast_daily.parquet")
