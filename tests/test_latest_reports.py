@@ -48,6 +48,7 @@ def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     actuals.location_hot_spells,
     ingest.replayed_mart,
     ingest.replayed_monthly_report,
+    ingest.replayed_rolling_backtest,
 ])
 def test_reports_on_the_replayed_log_do_not_sort_all_responses(spark, tables, report):
     spark.createDataFrame([], schemas.FORECAST_DAILY).write.parquet(f"{tables}/forecast_daily.parquet")
