@@ -49,8 +49,6 @@ def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | N
 
     from pyspark.sql import functions as F
 
-    from ..sources import payloads as PL
-
     spark = wh.spark
     wh.schemas["raw_daily_applied"] = SF.APPLIED
     wh.schemas["payload_quarantine"] = SF.QUARANTINE
@@ -58,9 +56,7 @@ def resumable_replay(wh: Warehouse, *, chunk_days: int = 30, max_chunks: int | N
     wh.schemas["replay_seen"] = SEEN
 
     def apply(chunk: DataFrame) -> None:
-        wh.append("payload_quarantine", SF._new_quarantine(wh, chunk))
-        wh.replace("raw_daily_applied",
-                   SF.apply_versioned(wh.read("raw_daily_applied"), PL.flatten(chunk, dedupe=False)))
+        SF.apply_responses(wh, chunk)
         wh.append("replay_seen", chunk.select("payload_id").distinct())
 
     log = wh.read("fetch_log")

@@ -6,6 +6,9 @@ durable folder), and every micro-batch goes through ``foreachBatch`` into a
 versioned table whose update is idempotent: running a batch twice, as Spark
 does after a restart, gives the same table.  A restarted query therefore
 neither loses nor repeats effects.
+
+A micro-batch takes as many waiting files as make up ``BATCH_BYTES``, and writes only the keys that it changes.
+The time to catch up thus grows with the size of the log, not with its number of files times the size of the tables.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions import report_version
 from ..operators.raw import current_rows
+from ..operators.replay import latest_by_key
 from ..sources import payloads as PL
 from ..store import Warehouse
 
-RAW_KEY = ["location_name", "date"]
 RAW_COLS = [f.name for f in schemas.RAW_DAILY.fields]
+#: Bytes of log files that a micro-batch reads; a larger file is read alone.
+BATCH_BYTES = 1 << 30
 
 # The raw table with the version of the report that wrote each row.
 APPLIED = T.StructType(schemas.RAW_DAILY.fields + [
@@ -52,13 +58,13 @@ HEALTH = T.StructType([
 
 
 def log_stream(spark: SparkSession, log_dir: str, pattern: str = "fetch_log*.parquet",
-               files_per_batch: int = 1) -> DataFrame:
+               batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The response log as a stream with the log's fixed schema.
 
     ``pattern`` names the log inside ``log_dir``: single files, or folders of part files.
     """
     return (spark.readStream.schema(schemas.FETCH_LOG)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{log_dir.rstrip('/')}/{pattern}"))
 
 
@@ -69,26 +75,21 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def apply_versioned(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """``state`` (``APPLIED`` rows) overlaid with flattened reports, latest version per key.
+def newer_rows(state: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows by which ``reports`` (of ``sources.payloads.reports``) change ``state`` (``APPLIED`` rows).
 
     Rows never written by a report carry a NULL version and lose to any
     report; among reports the larger ``(fetched_at, payload_id)`` wins, so a
-    late, older report cannot override a newer one, and applying the same
-    reports twice changes nothing.
+    late, older report changes nothing, and applying the same
+    reports twice gives the same table.
     """
-    rest = [c for c in RAW_COLS if c not in RAW_KEY + ["ingested_at"]]
-
-    def ranked(df, at, pid, ing):
-        return df.select(*RAW_KEY, F.struct(
-            F.col(at).isNotNull().alias("_p"), F.col(at).alias("applied_at"),
-            F.col(pid).alias("applied_id"), *rest, F.col(ing).alias("ingested_at")).alias("_r"))
-
-    both = ranked(state, "applied_at", "applied_id", "ingested_at").unionByName(
-        ranked(rows, "fetched_at", "payload_id", "fetched_at"))
-    best = both.groupBy(*RAW_KEY).agg(F.max("_r").alias("_r"))
-    return best.select(*[F.col(c) if c in RAW_KEY else F.col(f"_r.{c}").alias(c)
-                         for c in [f.name for f in APPLIED.fields]])
+    columns = [f.name for f in APPLIED.fields]
+    version = F.when(F.col("applied_at").isNotNull(), report_version("applied_at", "applied_id")).otherwise(F.lit(-1))
+    old = state.select(*columns, version.cast("decimal(38,0)").alias("version"), F.lit(False).alias("_new"))
+    new = reports.where("counts").withColumns({
+        "ingested_at": F.col("fetched_at"), "applied_at": F.col("fetched_at"), "applied_id": F.col("payload_id"), "_new": F.lit(True),
+    }).select(*columns, "version", "_new")
+    return latest_by_key(old.unionByName(new), [*columns, "_new"]).where("_new").drop("_new")
 
 
 def initial_state(raw: DataFrame) -> DataFrame:
@@ -102,6 +103,12 @@ def _new_quarantine(wh: Warehouse, batch: DataFrame) -> DataFrame:
     return bad.join(wh.read("payload_quarantine").select("payload_id"), "payload_id", "left_anti")
 
 
+def apply_responses(wh: Warehouse, responses: DataFrame) -> None:
+    """Quarantine the invalid responses (each payload id once) and upsert the valid ones into ``raw_daily_applied``."""
+    wh.append("payload_quarantine", _new_quarantine(wh, responses))
+    wh.upsert("raw_daily_applied", newer_rows(wh.read("raw_daily_applied"), PL.reports(responses)))
+
+
 def ingest_stream(spark: SparkSession, wh: Warehouse, log_dir: str) -> DataFrame:
     """Keep the raw table current from the log stream; returns it once the log is read.
 
@@ -113,12 +120,7 @@ def ingest_stream(spark: SparkSession, wh: Warehouse, log_dir: str) -> DataFrame
     if wh.version("raw_daily_applied") == 0:
         wh.replace("raw_daily_applied", initial_state(wh.read("raw_daily")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        wh.append("payload_quarantine", _new_quarantine(wh, batch))
-        rows = PL.flatten(batch, dedupe=False)
-        wh.replace("raw_daily_applied", apply_versioned(wh.read("raw_daily_applied"), rows))
-
-    _run(log_stream(spark, log_dir).writeStream.foreachBatch(upsert),
+    _run(log_stream(spark, log_dir).writeStream.foreachBatch(lambda batch, _: apply_responses(wh, batch)),
          f"{wh.root}/_checkpoints/ingest")
     return wh.read("raw_daily_applied").select(*RAW_COLS)
 
@@ -131,17 +133,8 @@ def latest_reading_stream(spark: SparkSession, wh: Warehouse, log_dir: str) -> D
     only the changed keys to the sink, which replaces them by key.
     """
     wh.schemas["latest_report"] = LATEST
-    rows = PL.flatten(log_stream(spark, log_dir), dedupe=False)
-    per_day = rows.groupBy("location_name", "date").agg(
-        F.max(F.struct("fetched_at", "payload_id", "temp_max")).alias("_r")
-    ).select("location_name", "date", "_r.fetched_at", "_r.payload_id", "_r.temp_max")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        old = wh.read("latest_report")
-        kept = old.join(batch.select(*RAW_KEY), RAW_KEY, "left_anti")
-        wh.replace("latest_report", kept.unionByName(batch))
-
-    _run(per_day.writeStream.outputMode("update").foreachBatch(upsert),
+    per_day = latest_by_key(PL.reports(log_stream(spark, log_dir)).where("counts"), [f.name for f in LATEST.fields])
+    _run(per_day.writeStream.outputMode("update").foreachBatch(lambda batch, _: wh.upsert("latest_report", batch)),
          f"{wh.root}/_checkpoints/latest")
     latest = wh.read("latest_report").where(F.col("temp_max").isNotNull())
     return latest.groupBy("location_name").agg(
@@ -167,12 +160,6 @@ def feed_health_stream(spark: SparkSession, wh: Warehouse, log_dir: str) -> Data
     counts = cls.groupBy("window_start", "status").agg(
         F.count(F.lit(1)).alias("payloads"), F.count_if("_late").alias("late"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        keys = ["window_start", "status"]
-        old = wh.read("feed_health")
-        kept = old.join(batch.select(*keys), keys, "left_anti")
-        wh.replace("feed_health", kept.unionByName(batch.select(*[f.name for f in HEALTH.fields])))
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert),
+    _run(counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: wh.upsert("feed_health", batch)),
          f"{wh.root}/_checkpoints/health")
     return wh.read("feed_health")

@@ -6,8 +6,8 @@ import json
 import pytest
 
 from dailyseries import schemas
-from dailyseries.plans import actuals, ingest
-from dailyseries.store import new_workspace
+from dailyseries.plans import actuals, ingest, streams
+from dailyseries.store import Warehouse, new_workspace
 
 
 def response(number, days, values, fetched=1, place="Made-up Town"):
@@ -37,6 +37,12 @@ def sorted_aggregates(frame):
     return frame._jdf.queryExecution().executedPlan().toString().count("SortAggregate(")
 
 
+def test_streamed_counts_take_all_waiting_files_at_once(spark, tables):
+    wh = Warehouse(spark, new_workspace(spark, "health"), seed_dir=tables)
+    assert sum(r.payloads for r in streams.stream_health(spark, tables, warehouse=wh).collect()) == 4
+    assert wh.version("feed_health") == 1
+
+
 def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     assert by_day(ingest.replay_log(spark, tables)) == LATEST
 
