@@ -43,6 +43,12 @@ def test_streamed_counts_take_all_waiting_files_at_once(spark, tables):
     assert wh.version("feed_health") == 1
 
 
+def test_streamed_latest_readings_take_all_waiting_files_at_once(spark, tables):
+    wh = Warehouse(spark, new_workspace(spark, "latest"), seed_dir=tables)
+    assert [(r.last_date.day, r.temp_max) for r in streams.stream_latest(spark, tables, warehouse=wh).collect()] == [(3, 7.5)]
+    assert wh.version("latest_report") == 1
+
+
 def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     assert by_day(ingest.replay_log(spark, tables)) == LATEST
 
