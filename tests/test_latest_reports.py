@@ -49,6 +49,12 @@ def test_streamed_latest_readings_take_all_waiting_files_at_once(spark, tables):
     assert wh.version("latest_report") == 1
 
 
+def test_streamed_ingest_writes_only_changed_days(spark, tables):
+    wh = Warehouse(spark, new_workspace(spark, "ingest"), seed_dir=tables)
+    assert by_day(streams.stream_ingest(spark, tables, warehouse=wh)) == LATEST
+    assert wh.newest_part("raw_daily_applied").count() == 3
+
+
 def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     assert by_day(ingest.replay_log(spark, tables)) == LATEST
 
