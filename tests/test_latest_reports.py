@@ -6,7 +6,7 @@ import json
 import pytest
 
 from dailyseries import schemas
-from dailyseries.plans import actuals, ingest, streams
+from dailyseries.plans import actuals, feed, ingest, streams
 from dailyseries.store import Warehouse, new_workspace
 
 
@@ -55,6 +55,12 @@ def test_streamed_ingest_writes_only_changed_days(spark, tables):
     assert wh.newest_part("raw_daily_applied").count() == 3
 
 
+def test_revisions_fold_reports_without_sorting_them(spark, tables):
+    found = {r.date.day: tuple(r)[2:] for r in feed.revisions(spark, tables).collect()}
+    assert found == {1: (2, 3.0, 1.0, 2, True), 2: (3, 4.0, 5.0, 3, True), 3: (2, None, 7.5, 2, True)}
+    assert sorted_aggregates(feed.revisions(spark, tables)) <= 2  # only those that drop redelivered copies
+
+
 def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     assert by_day(ingest.replay_log(spark, tables)) == LATEST
 
