@@ -17,16 +17,18 @@ def value_versions(current: DataFrame, rows: DataFrame) -> DataFrame:
     only without any response.  A report with the values of the one before it extends that version (``reports``
     counts them); a value that returns later opens a new one.  Redelivered responses change nothing.
 
-    Reports of one time are reduced before the shuffle.  A window holds the reports of one day at one location, so a
-    location that is polled all day long spreads over its days.
+    One shuffle and one sort by day and time serve all steps.  A window holds the reports of one day at one location,
+    so a location that is polled all day long spreads over its days.
     """
-    stored = current.select(*KEY, F.col("ingested_at").alias("valid_from"), F.struct(
-        F.lit(None).cast("bigint").alias("payload_id"), F.lit(None).cast("int").alias("pos"), *METRICS).alias("report"))
-    reported = rows.select(*KEY, F.col("fetched_at").alias("valid_from"),
-                           F.struct("payload_id", "pos", *METRICS).alias("report"))
+    stored = current.select(*KEY, F.col("ingested_at").alias("valid_from"), F.lit(None).cast("bigint").alias("payload_id"),
+                            F.lit(None).cast("int").alias("pos"), *METRICS)
+    reported = rows.select(*KEY, F.col("fetched_at").alias("valid_from"), "payload_id", "pos", *METRICS)
+    in_order = Window.partitionBy(*KEY).orderBy("valid_from", "payload_id", "pos")
     in_time = Window.partitionBy(*KEY).orderBy("valid_from")
-    counted = (stored.unionByName(reported).groupBy(*KEY, "valid_from").agg(F.max("report").alias("report"))
-               .select(*KEY, "valid_from", *[f"report.{m}" for m in METRICS]))
+    # The last report of each time counts.
+    counted = (stored.unionByName(reported)
+               .withColumn("_next", F.lead(F.struct("valid_from")).over(in_order))
+               .where(~F.col("_next").eqNullSafe(F.struct("valid_from"))).drop("_next", "payload_id", "pos"))
     numbered = counted.select(
         "*", F.row_number().over(in_time).alias("_number"), F.count(F.lit(1)).over(Window.partitionBy(*KEY)).alias("_all"),
         values_differ([(F.col(m), F.lag(m).over(in_time)) for m in METRICS]).alias("_differs"))

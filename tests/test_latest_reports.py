@@ -6,7 +6,9 @@ import json
 import pytest
 
 from dailyseries import schemas
+from dailyseries.operators.versions import value_versions
 from dailyseries.plans import actuals, feed, ingest, streams
+from dailyseries.sources import payloads
 from dailyseries.store import Warehouse, new_workspace
 
 
@@ -61,6 +63,14 @@ def test_revisions_fold_reports_without_sorting_them(spark, tables):
     assert sorted_aggregates(feed.revisions(spark, tables)) <= 2  # only those that drop redelivered copies
 
 
+def test_value_history_sorts_reports_once(spark, tables):
+    log, stored = (spark.read.schema(schemas.TABLES[t]).parquet(f"{tables}/{t}.parquet") for t in ("fetch_log", "raw_daily"))
+    versions = value_versions(stored, payloads.flatten(log, dedupe=False))
+    assert sorted((r.date.day, r.temp_max, r.reports) for r in versions.where("month(date) = 5 AND date < '2025-05-03'").collect()) == [
+        (1, 1.0, 1), (2, 2.0, 1), (2, 5.0, 1)]
+    assert sorted_aggregates(versions) == 0
+
+
 def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     assert by_day(ingest.replay_log(spark, tables)) == LATEST
 
