@@ -71,6 +71,13 @@ def test_value_history_sorts_reports_once(spark, tables):
     assert sorted_aggregates(versions) == 0
 
 
+def test_estimated_locations_keep_one_sketch_per_day(spark, tables):
+    found = feed.locations_per_fetch_day(spark, tables)
+    assert sorted((r.fetch_day.day, r.locations, r.payloads) for r in found.collect()) == [(1, 1, 3), (2, 1, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "approx_count_distinct" in line and "payload_id" in line.split("functions=")[0]]
+
+
 def test_replay_keeps_one_row_per_day_in_memory(spark, tables):
     assert by_day(ingest.replay_log(spark, tables)) == LATEST
 
