@@ -3,13 +3,14 @@
 Frequent phrases are found by Toivonen's method.  A sample of the texts proposes phrases.  One pass over all texts
 then counts exactly the proposed phrases and their negative border, which are the phrases that were not proposed
 although both their parts without the last and without the first word were.  Where a phrase of the
-border turns out to be frequent, longer phrases around it may have been missed, so further passes count what
-the enlarged set newly admits, until nothing is added.  The sample decides only how many passes that takes, never the
-result.
+border turns out to be frequent, longer phrases around it may have been missed.  A second pass counts those whose two
+parts are each known to be frequent or counted in the same pass, which leaves none out.  The sample decides only how
+much that pass counts, never the result.
 
 Workers test proposals in a table of bits of fixed size.  A false hit in it makes a worker count a phrase
 that it could have skipped, so a corpus too large for the table costs time but no result.
-Phrases are told apart by 64-bit hashes; only frequent ones are written out as text.
+Phrases are told apart by 64-bit hashes; only frequent ones are written out as text.  A tenth of the texts
+describes nearly all of them, as each occurs often; all texts are searched only for the rest.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ SAMPLED, LENIENCE = 0.05, 0.4
 TABLE_BITS = 25
 #: Bytes of text that are hashed together.
 PORTION = 1 << 22
+#: The same where frequent phrases are written out, which takes more memory per byte.
+DESCRIBED_PORTION = 1 << 20
+#: Share of the texts in which frequent phrases are looked up first.
+DESCRIBING = 0.1
 #: Phrases that a task remembers to have written out; beyond that it may write some again.
 REMEMBERED = 1_000_000
 
@@ -92,15 +97,20 @@ class Phrases:
 
 
 def _count(batches: Iterable[pa.RecordBatch], shared: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that the newest proposals admit and the ones before them did not; of all without any."""
-    newest, before = shared.value if shared else (None, None)
+    """Counts of all phrases; with proposals of those that they admit; and with frequent phrases too, of what was missed."""
+    proposed, frequent = shared.value if shared else (None, None)
     for batch in portions(batches, "text", PORTION):
         phrases = Phrases(batch)
         for k, (hashes, whole) in enumerate(zip(phrases.hashes, phrases.whole, strict=True)):
-            if k > 1 and newest:
-                whole = whole & phrases.admitted(k, newest)
-            if before:
-                whole = whole & ~phrases.admitted(k, before) if k > 1 else whole & False
+            if frequent:
+                if k > 1:
+                    known = frequent.hold(phrases.hashes[k - 1]) | missed
+                    whole = whole & known[:len(whole)] & known[1:len(whole) + 1] & ~phrases.admitted(k, proposed)
+                else:
+                    whole = np.zeros(len(whole), bool)
+                missed = whole
+            elif k > 1 and proposed:
+                whole = whole & phrases.admitted(k, proposed)
             found, n = np.unique(hashes[whole], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), k, np.int8)), pa.array(found.view(np.int64)), pa.array(n)],
                                              ["words", "phrase", "n"])
@@ -109,7 +119,7 @@ def _count(batches: Iterable[pa.RecordBatch], shared: Broadcast | None) -> Itera
 def _describe(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """The text and the parts of frequent phrases of two and more words, most of them once per task."""
     frequent, seen = shared.value, np.zeros(0, np.uint64)
-    for batch in portions(batches, "text", PORTION):
+    for batch in portions(batches, "text", DESCRIBED_PORTION):
         phrases = Phrases(batch)
         for k in range(2, MOST_WORDS + 1):
             places = np.flatnonzero(phrases.whole[k] & frequent.hold(phrases.hashes[k]))
@@ -130,24 +140,43 @@ DESCRIBED = "phrase long, language long, text string, heads array<long>, tails a
 
 
 def count_phrases(texts: DataFrame, least: int, folder: str) -> DataFrame:
-    """Exact counts ``words, phrase, n`` of at least all phrases in ``language, text`` that occur ``least`` times."""
+    """Exact counts ``words, phrase, n`` of all phrases in ``language, text`` that occur ``least`` times."""
     spark = texts.sparkSession
 
     def counted(frame: DataFrame, shared: Broadcast | None) -> DataFrame:
         return map_batches(frame, lambda batches: _count(batches, shared), COUNTED).groupBy("words", "phrase").agg(F.sum("n").alias("n"))
 
     sample = counted(texts.sample(SAMPLED, seed=1), None).where(F.col("n") >= max(2, least * SAMPLED * LENIENCE))
-    before, newest, passes = None, Proposals.of(sample), 0
-    while before is None or (newest.bits != before.bits).any():
-        shared = spark.sparkContext.broadcast((newest, before))
-        counted(texts, shared).write.parquet(f"{folder}/counts/pass={passes}")
+    proposed, frequent = Proposals.of(sample), None
+    for step in range(2):
+        shared = spark.sparkContext.broadcast((proposed, frequent))
+        counted(texts, shared).where(F.col("n") >= least).write.parquet(f"{folder}/counts/pass={step}")
         shared.destroy()
         counts = spark.read.schema(f"{COUNTED}, pass int").parquet(f"{folder}/counts").drop("pass")
-        shorter = counts.where((F.col("n") >= least) & F.col("words").between(1, MOST_WORDS - 1))
-        before, newest, passes = newest, Proposals(newest.bits | Proposals.of(shorter).bits), passes + 1
+        frequent = frequent or Proposals.of(counts.where(F.col("words").between(1, MOST_WORDS - 1)))
+        if not (frequent.bits & ~proposed.bits).any():
+            break
     return counts
 
 
+def describe_phrases(texts: DataFrame, frequent: DataFrame, folder: str) -> DataFrame:
+    """One row with text, parts and count ``a`` for each of the ``frequent`` phrases of two and more words."""
+    spark, path = texts.sparkSession, f"{folder}/phrases"
+    wanted = frequent.where("words > 1").select("phrase", F.col("n").alias("a"))
+    found = spark.createDataFrame([], f"{DESCRIBED}, a long")
+    for step, searched in enumerate((texts.sample(DESCRIBING, seed=2), texts)):
+        sought = Proposals.of(wanted)
+        if not sought.bits.any():
+            break
+        shared = spark.sparkContext.broadcast(sought)
+        map_batches(searched, lambda batches, shared=shared: _describe(batches, shared), DESCRIBED).distinct() \
+            .join(wanted, "phrase").dropDuplicates(["phrase"]).write.parquet(f"{path}/step={step}")
+        shared.destroy()
+        found = spark.read.schema(f"{DESCRIBED}, a long, step int").parquet(path).drop("step")
+        wanted = wanted.join(found.select("phrase"), "phrase", "left_anti")
+    return found
+
+
 def collocations(documents: DataFrame, folder: str, least: int = 100, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of 2 to 5 words per language, by how much more often they occur than by chance.
 
@@ -157,15 +186,10 @@ def collocations(documents: DataFrame, folder: str, least: int = 100, top: int =
     and of all words of the language, with ``score = floor(1000 * a * n / (l * r))``.  A phrase that occurs only
     inside one longer phrase is left out.  ``folder`` is a new folder for counts.
     """
-    spark = documents.sparkSession
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
     counts = count_phrases(texts.drop("lang"), least, folder)
-    frequent = counts.where(F.col("n") >= least)
-    shared = spark.sparkContext.broadcast(Proposals.of(frequent.where("words > 1")))
-    map_batches(texts.drop("lang"), lambda batches: _describe(batches, shared), DESCRIBED).distinct() \
-        .join(frequent.select("phrase", F.col("n").alias("a")), "phrase").dropDuplicates(["phrase"]).write.parquet(f"{folder}/phrases")
-    phrases = spark.read.schema(f"{DESCRIBED}, a long").parquet(f"{folder}/phrases")
+    phrases = describe_phrases(texts.drop("lang"), counts, folder)
     named = lambda phrase, n: counts.select(F.col("phrase").alias(phrase), F.col("n").alias(n))
     exact = lambda name: F.col(name).cast("decimal(19,0)")
     cuts = (phrases.select("phrase", "language", "a", F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "parts"))

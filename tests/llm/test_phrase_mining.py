@@ -47,3 +47,11 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, sampled):
 def test_an_empty_table_has_no_phrases(spark):
     frame = spark.createDataFrame([], "lang string, text string")
     assert phrase_mining.collocations(frame, scratch_folder(spark, "test")).collect() == []
+
+
+def test_only_frequent_phrases_are_stored_and_rare_parts_of_the_texts_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(phrase_mining, "DESCRIBING", 1e-9)  # nothing is found before all texts are searched
+    texts = spark.createDataFrame([(1, "red kite"), (1, "red kite flies"), (1, "blue")], "language long, text string")
+    counts = phrase_mining.count_phrases(texts, 2, scratch_folder(spark, "test"))
+    assert sorted((r.words, r.n) for r in counts.collect()) == [(0, 5 + 1), (1, 2), (1, 2), (2, 2)]
+    assert [(r.text, r.a) for r in phrase_mining.describe_phrases(texts, counts, scratch_folder(spark, "test")).collect()] == [("red kite", 2)]
