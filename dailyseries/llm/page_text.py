@@ -12,16 +12,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from hashlib import blake2b
 from html import unescape
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .batches import map_batches, portions, scratch_folder
 
@@ -30,6 +30,8 @@ from .batches import map_batches, portions, scratch_folder
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
 #: Shorter subtrees ("more", "Summary", a table's "yes") recur in main texts too; they go only with a larger one around them.
 TEMPLATE_LETTERS = 15
+#: About so many template subtrees are held by a worker at a time.
+HELD_TEMPLATES = 1_000_000
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
                  r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
@@ -219,56 +221,74 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-PARSED = ("row long, host string, content long, blocks array<struct<text: string, in_article: boolean>>, "
-          "subtrees array<struct<first: int, end: int, hash: bigint>>")
+SUBTREES = "site long, content long, subtrees array<long>"
 
 
-def _parse(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    row = TaskContext.get().partitionId() << 33
+def _site(url: str | None) -> int:
+    return _hash(host_of(url).encode("utf-8", "surrogatepass"))
+
+
+def _find_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page the hashes of its host, of its content and of its subtrees."""
+    for batch in portions(batches, "html"):
+        pages = [parse_page(html.as_py() or "") for html in batch["html"]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([_site(url.as_py()) for url in batch["url"]], pa.int64()), pa.array([p.content for p in pages], pa.int64()),
+             pa.array([list({own for _, _, own in p.subtrees}) for p in pages], pa.list_(pa.int64()))],
+            ["site", "content", "subtrees"])
+
+
+def _main_text(page: Page, site: int, templates: set[int]) -> str:
+    """The blocks outside the template, of these only the ones in an article if there are any."""
+    repeated = bytearray(len(page.blocks))
+    for first, end, own in page.subtrees:
+        if own ^ site in templates:
+            repeated[first:end] = b"\1" * (end - first)
+    blocks = [block for block, gone in zip(page.blocks, repeated, strict=True) if not gone]
+    return "\n\n".join([text for text, in_article in blocks if in_article] or [text for text, _ in blocks])
+
+
+def _extract(batches: Iterable[pa.RecordBatch], templates: Broadcast, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The main texts of the pages whose hosts belong to this part."""
+    known = set(templates.value.tolist())
     for batch in portions(batches, "html"):
-        out = []
-        for url, html in zip(batch["url"], batch["html"], strict=True):
-            page = parse_page(html.as_py() or "")
-            out.append({
-                "row": row, "host": host_of(url.as_py()), "content": page.content,
-                "blocks": [{"text": t, "in_article": a} for t, a in page.blocks],
-                "subtrees": [{"first": f, "end": e, "hash": h} for f, e, h in page.subtrees]})
-            row += 1
-        new = pa.array(out, pa.struct([schema.field(n) for n in ("row", "host", "content", "blocks", "subtrees")]))
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], *new.flatten()], schema.names)
-
-
-def template_subtrees(parsed: DataFrame) -> DataFrame:
-    """``host, hash`` of the subtrees that recur on enough different pages of their host; copies of a page count once."""
-    pages = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
-    return (parsed.select("host", "content", F.explode("subtrees.hash").alias("hash")).distinct()
-            .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-            .join(pages, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).select("host", "hash"))
+        sites = [_site(url.as_py()) for url in batch["url"]]
+        own = [site % parts == part for site in sites]
+        texts = [_main_text(parse_page(html.as_py() or ""), site, known)
+                 for html, site, chosen in zip(batch["html"], sites, own, strict=True) if chosen]
+        batch = batch.filter(pa.array(own, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+
+def template_subtrees(found: DataFrame) -> DataFrame:
+    """``site, hash`` of the subtrees that recur on enough different pages of their host; copies of a page count once."""
+    pages = found.select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
+    return (found.dropDuplicates(["site", "content"]).select("site", F.explode("subtrees").alias("hash"))
+            .groupBy("site", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+            .join(pages, "site").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).select("site", "hash"))
 
 
 def main_texts(pages: DataFrame, folder: str) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``); "" where no text is left.
 
-    Blocks keep page order and are joined by an empty line.  Pages are parsed once, into the new folder
-    ``folder``.  Pages with a NULL or odd url share one host; repeated rows each keep their own result.
+    Blocks keep page order and are joined by an empty line.  Pages are parsed twice, first for the hashes of their
+    subtrees, which go into the new folder ``folder``, then for their texts, which are neither stored nor shuffled.
+    Pages with a NULL or odd url share one host; repeated rows each keep their own result.
     """
     spark = pages.sparkSession
-    head = pages.select("page_id", "url").schema
-    schema = StructType([*head, *StructType.fromDDL(PARSED)])
-    arrow = to_arrow_schema(schema)
-    map_batches(pages.select("page_id", "url", "html"), lambda batches: _parse(batches, arrow), schema) \
-        .write.parquet(folder)
-    parsed = spark.read.schema(schema).parquet(folder)
-    repeated = (parsed.select("row", "host", F.inline("subtrees")).join(template_subtrees(parsed), ["host", "hash"])
-                .groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("repeated")))
-    own = F.when(F.col("repeated").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda _, i: ~F.exists(
-        "repeated", lambda r: (r["first"] <= i) & (i < r["end"]))))
-    in_article = F.filter("own", lambda b: b.in_article)
-    return (parsed.select("row", "page_id", "url", "blocks").join(repeated, "row", "left")
-            .select("page_id", "url", own.alias("own"))
-            .select("page_id", "url", "own", in_article.alias("article"))
-            .select("page_id", "url", F.array_join(
-                F.when(F.size("article") > 0, F.col("article")).otherwise(F.col("own")).getField("text"), "\n\n").alias("text")))
+    pages = pages.select("page_id", "url", "html")
+    map_batches(pages.select("url", "html"), _find_subtrees, SUBTREES).write.parquet(f"{folder}/subtrees")
+    template_subtrees(spark.read.schema(SUBTREES).parquet(f"{folder}/subtrees")).write.parquet(f"{folder}/templates")
+    templates = spark.read.schema("site long, hash long").parquet(f"{folder}/templates")
+    # Workers hold the templates of a part of the hosts at a time, so their memory does not grow with the number of hosts.
+    parts = templates.count() // HELD_TEMPLATES + 1
+    texts = []
+    for part in range(parts):
+        keys = templates.where(F.pmod("site", F.lit(parts)) == part).select(F.col("site").bitwiseXOR(F.col("hash")).alias("key"))
+        shared = spark.sparkContext.broadcast(keys.toArrow()["key"].to_numpy())
+        texts.append(map_batches(pages, lambda batches, shared=shared, part=part: _extract(batches, shared, part, parts),
+                                 StructType([*pages.schema[:2], StructField("text", StringType())])))
+    return reduce(DataFrame.unionByName, texts)
 
 
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
