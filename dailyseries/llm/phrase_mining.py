@@ -10,7 +10,8 @@ much that pass counts, never the result.
 Workers test proposals in a table of bits of fixed size.  A false hit in it makes a worker count a phrase
 that it could have skipped, so a corpus too large for the table costs time but no result.
 Phrases are told apart by 64-bit hashes; only frequent ones are written out as text.  A tenth of the texts
-describes nearly all of them, as each occurs often; all texts are searched only for the rest.
+describes nearly all of them, as each occurs often; all texts are searched only for the rest.  Of every phrase a few
+random occurrences are written out, however often it occurs and however many tasks meet it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,11 @@ PORTION = 1 << 22
 DESCRIBED_PORTION = 1 << 20
 #: Share of the texts in which frequent phrases are looked up first.
 DESCRIBING = 0.1
+#: How many occurrences of a phrase are written out at least, on average: in that share, in all texts for those still missing,
+#: and again for what chance has left out.
+PICKED = (3, 16, float("inf"))
+#: The table of how often phrases occur has 2 ** MAGNITUDE_BITS bytes (4 MB).
+MAGNITUDE_BITS = 22
 #: Phrases that a task remembers to have written out; beyond that it may write some again.
 REMEMBERED = 1_000_000
 
@@ -116,13 +123,25 @@ def _count(batches: Iterable[pa.RecordBatch], shared: Broadcast | None) -> Itera
                                              ["words", "phrase", "n"])
 
 
-def _describe(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The text and the parts of frequent phrases of two and more words, most of them once per task."""
-    frequent, seen = shared.value, np.zeros(0, np.uint64)
+def _magnitudes(phrases: DataFrame) -> np.ndarray:
+    """By the first bits of their hashes, the binary logarithm of how often phrases occur; of several the least."""
+    rows = (phrases.groupBy(F.shiftrightunsigned("phrase", 64 - MAGNITUDE_BITS).alias("at"))
+            .agg(F.floor(F.log2(F.min("a"))).alias("magnitude")).toArrow())
+    table = np.zeros(1 << MAGNITUDE_BITS, np.uint8)
+    table[rows["at"].to_numpy()] = rows["magnitude"].to_numpy()
+    return table
+
+
+def _describe(batches: Iterable[pa.RecordBatch], shared: Broadcast, picked: float) -> Iterator[pa.RecordBatch]:
+    """The text and the parts of frequent phrases of two and more words, for about ``picked`` occurrences of each in all texts."""
+    (frequent, magnitudes), seen = shared.value, np.zeros(0, np.uint64)
+    random = np.random.default_rng(TaskContext.get().partitionId())
     for batch in portions(batches, "text", DESCRIBED_PORTION):
         phrases = Phrases(batch)
         for k in range(2, MOST_WORDS + 1):
             places = np.flatnonzero(phrases.whole[k] & frequent.hold(phrases.hashes[k]))
+            often = np.exp2(magnitudes[phrases.hashes[k][places] >> np.uint64(64 - MAGNITUDE_BITS)].astype(float))
+            places = places[random.random(len(places)) * often < picked]
             found, first = np.unique(phrases.hashes[k][places], return_index=True)
             new = ~np.isin(found, seen)
             found, places = found[new], places[first[new]]
@@ -164,16 +183,17 @@ def describe_phrases(texts: DataFrame, frequent: DataFrame, folder: str) -> Data
     spark, path = texts.sparkSession, f"{folder}/phrases"
     wanted = frequent.where("words > 1").select("phrase", F.col("n").alias("a"))
     found = spark.createDataFrame([], f"{DESCRIBED}, a long")
-    for step, searched in enumerate((texts.sample(DESCRIBING, seed=2), texts)):
+    for step, (share, occurrences) in enumerate(zip((DESCRIBING, 1, 1), PICKED, strict=True)):
         sought = Proposals.of(wanted)
         if not sought.bits.any():
             break
-        shared = spark.sparkContext.broadcast(sought)
-        map_batches(searched, lambda batches, shared=shared: _describe(batches, shared), DESCRIBED).distinct() \
+        searched = texts.sample(share, seed=2) if share < 1 else texts
+        shared = spark.sparkContext.broadcast((sought, _magnitudes(wanted)))
+        map_batches(searched, lambda batches, shared=shared, picked=occurrences / share: _describe(batches, shared, picked), DESCRIBED).distinct() \
             .join(wanted, "phrase").dropDuplicates(["phrase"]).write.parquet(f"{path}/step={step}")
         shared.destroy()
-        found = spark.read.schema(f"{DESCRIBED}, a long, step int").parquet(path).drop("step")
-        wanted = wanted.join(found.select("phrase"), "phrase", "left_anti")
+        described = spark.read.schema(f"{DESCRIBED}, a long").parquet(f"{path}/step={step}")
+        found, wanted = found.unionByName(described), wanted.join(described.select("phrase"), "phrase", "left_anti")
     return found
 
 

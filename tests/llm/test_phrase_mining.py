@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from dailyseries.llm import phrase_mining
-from dailyseries.llm.batches import scratch_folder
+from dailyseries.llm.batches import map_batches, scratch_folder
 
 
 def expected(rows, least, top):
@@ -55,3 +56,12 @@ def test_only_frequent_phrases_are_stored_and_rare_parts_of_the_texts_are_search
     counts = phrase_mining.count_phrases(texts, 2, scratch_folder(spark, "test"))
     assert sorted((r.words, r.n) for r in counts.collect()) == [(0, 5 + 1), (1, 2), (1, 2), (2, 2)]
     assert [(r.text, r.a) for r in phrase_mining.describe_phrases(texts, counts, scratch_folder(spark, "test")).collect()] == [("red kite", 2)]
+
+
+def test_a_phrase_is_written_out_a_few_times_however_many_tasks_meet_it(spark):
+    texts = spark.createDataFrame([(1, "red kite")] * 4000, "language long, text string").repartition(64)
+    wanted = (phrase_mining.count_phrases(texts, 2, scratch_folder(spark, "test")).where("words = 2")
+              .select("phrase", F.col("n").alias("a")))
+    shared = spark.sparkContext.broadcast((phrase_mining.Proposals.of(wanted), phrase_mining._magnitudes(wanted)))
+    written = map_batches(texts, lambda batches: phrase_mining._describe(batches, shared, 8), phrase_mining.DESCRIBED).collect()
+    assert {r.text for r in written} == {"red kite"} and len(written) < 32
