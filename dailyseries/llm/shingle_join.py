@@ -178,7 +178,7 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
                                                          F.first("sketch").alias("sketch"))
 
     # Short lists that hold several classes, each with its leader.
-    occurrences = rarest.select("key", F.explode("rarest").alias("shingle"))
+    occurrences = rarest.select("key", F.explode("rarest").alias("shingle")).repartition("shingle")  # shuffled once for both uses
     leaders = occurrences.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("last")) \
         .where("leader <> last").select("shingle", "leader")
     occurrences.join(leaders, "shingle").distinct().write.parquet(f"{folder}/lists")
@@ -197,7 +197,7 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
         leading = own.groupBy("shingle").agg(F.max_by(
             F.struct("key", "n", "label"), F.struct("central", F.xxhash64("key", F.lit(number)))).alias("leader"))
         sketches = members.select("key", "sketch")
-        met = (own.join(leading, "shingle").where("label <> leader.label")
+        met = (own.join(leading, "shingle").where("label <> leader.label").where(_comparable(F.col("n"), F.col("leader.n"), percent))
                .groupBy("key", "n", "leader").agg(F.count("*").alias("met"))
                .where(F.col("met") >= _needed(F.col("n"), F.col("leader.n"), percent))
                .select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader.key").alias("b"), F.col("leader.n").alias("n_b"))
@@ -220,7 +220,7 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
     n_a, n_b = F.col("n_a"), F.col("n_b")
     rest = (side("a").where("outside_a").join(side("b"), "shingle")
             .where((F.col("label_a") != F.col("label_b")) & (~F.col("outside_b") | (F.col("key_a") < F.col("key_b")))
-                   & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+                   & _comparable(n_a, n_b, percent)
                    & (_differing() <= _may_differ(n_a, n_b, percent)))
             .groupBy(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
             .agg(F.count("*").alias("met"), F.max(_needed(n_a, n_b, percent)).alias("needed"))
@@ -237,6 +237,11 @@ def similar_groups(documents: DataFrame, folder: str, width: int = 5, percent: i
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _comparable(n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+
+
 def _needed(n_a: Column, n_b: Column, percent: int) -> Column:
     """How many looked-up shingles two similar sets of these sizes share at least."""
     not_looked_up = lambda n: F.ceil(percent * n / 100) - 1
