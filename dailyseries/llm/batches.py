@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,20 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(function, schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """What runs meanwhile reads and passes on at most so many rows at a time, which bounds the memory for long texts and lists."""
+    names = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in before.items():
+        spark.conf.set(name, min(rows, int(value)) if int(value) > 0 else rows)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def portions(batches: Batches, text: str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, or list entries; a longer text forms its own batch."""
     for batch in batches:

@@ -26,7 +26,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import Ragged, list_array, map_batches, portions, scratch_folder, split_words, sums_by_text
+from .batches import Ragged, list_array, map_batches, portions, scratch_folder, small_batches, split_words, sums_by_text
 from .byte_bpe import BytePairCoder
 from .piece_bpe import PieceCoder
 
@@ -192,7 +192,11 @@ def align(documents: DataFrame, byte_level_path: str, piece_path: str, folder: s
     B id has more.  ``folder`` is a new folder for both tables.
     """
     spark = documents.sparkSession
-    written = lambda frame, name: frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+
+    def written(frame: DataFrame, name: str) -> None:
+        with small_batches(spark):
+            frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+
     written(map_batches(documents.select(F.col("doc_id").cast("long"), "text"),
                         lambda batches: _align(batches, byte_level_path, piece_path), ALIGNED), "aligned")
     aligned = spark.read.schema(ALIGNED).parquet(f"{folder}/aligned")
@@ -210,7 +214,8 @@ def rate_links(aligned: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     spark = aligned.sparkSession
     frequent = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
     shared = spark.sparkContext.broadcast(tuple(frequent[name].to_numpy() for name in ("pair", "n", "best")))
-    map_batches(aligned, lambda batches: _rate(batches, shared), RATED).write.parquet(f"{folder}/rated")
+    with small_batches(spark):
+        map_batches(aligned, lambda batches: _rate(batches, shared), RATED).write.parquet(f"{folder}/rated")
     rated = spark.read.schema(RATED).parquet(f"{folder}/rated")
     more = (rated.select("row", F.explode("others").alias("pair")).join(pairs, "pair").groupBy("row")
             .agg(F.count_if("best").alias("more_best"), F.sum("n").alias("more_sum")))
