@@ -25,7 +25,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .batches import list_array, map_batches, portions, scratch_folder
+from .batches import list_array, map_batches, portions, scratch_folder, small_batches
 from .word_hashes import hash_places, mix, text_bytes, word_places
 
 MOST_WORDS = 5
@@ -208,8 +208,9 @@ def collocations(documents: DataFrame, folder: str, least: int = 100, top: int =
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
-    counts = count_phrases(texts.drop("lang"), least, folder)
-    phrases = describe_phrases(texts.drop("lang"), counts, folder)
+    with small_batches(documents.sparkSession):
+        counts = count_phrases(texts.drop("lang"), least, folder)
+        phrases = describe_phrases(texts.drop("lang"), counts, folder)
     named = lambda phrase, n: counts.select(F.col("phrase").alias(phrase), F.col("n").alias(n))
     exact = lambda name: F.col(name).cast("decimal(19,0)")
     cuts = (phrases.select("phrase", "language", "a", F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "parts"))
